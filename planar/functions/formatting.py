@@ -30,6 +30,11 @@ def plain_decimal(values: pd.Series) -> pd.Series:
 
 def wkt_point(x: Column, y: Column) -> Column:
     """``'x y'`` for one coordinate pair."""
+    from pyspark.sql import SparkSession
+
+    from planar.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
     return F.concat(plain_decimal(x), F.lit(" "), plain_decimal(y))
 
 

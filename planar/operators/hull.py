@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from planar.functions.geometry import all_finite, normalize_zero
 from planar.operators import hull_kernel
+from planar.session import ship_package
 
 # Directions of the eight extremes, counter-clockwise from "lowest": (a, b) means maximise a*x + b*y.
 _DIRECTIONS = [(0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1)]
@@ -101,6 +102,7 @@ def hull_candidates(points: DataFrame, group_cols: list[str] | None = None) -> D
 
 def _partial_hulls(candidates: DataFrame, group_cols: list[str]) -> DataFrame:
     schema = candidates.schema
+    ship_package(candidates.sparkSession)
 
     def run(batches):
         running: dict = {}

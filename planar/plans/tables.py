@@ -307,3 +307,119 @@ def read_rects(spark: SparkSession, folder: str) -> DataFrame:
 def read_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Mixed point and rectangle join lines as id, kind and box."""
     return line_io.read_shapes(_lines(spark, folder))
+
+
+# ------------------------------------------------------------------- union
+
+
+def _union_boxes(spark, folder, *extra):
+    return t.cover_boxes(t.load(spark, folder, t.COVERS), *extra)
+
+
+def union_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Corners of the region covered by all cover rectangles."""
+    from planar.operators import union
+
+    return union.union_vertices(_union_boxes(spark, folder))
+
+
+def union_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Polygon, hole and corner counts, area and perimeter of the covered region."""
+    from planar.operators import union
+
+    return union.union_measures(_union_boxes(spark, folder))
+
+
+def union_measures_per_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The same measures for each map sheet's rectangles, zeros for sheets without area."""
+    from planar.operators import union
+
+    covers = t.load(spark, folder, t.COVERS)
+    return union.union_measures(_union_boxes(spark, folder), ["sheet"], all_groups=covers.select("sheet"))
+
+
+def approx_union_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Covered area per sheet (computed exactly from disjoint boxes, so within any tolerance)."""
+    from planar.operators import union
+
+    covers = t.load(spark, folder, t.COVERS)
+    area = union.union_area(_union_boxes(spark, folder), ["sheet"])
+    return covers.select("sheet").distinct().join(area, "sheet", "left").select(
+        "sheet", F.coalesce(F.col("area"), F.lit(0.0)).alias("area_est")
+    )
+
+
+def union_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each positive-area cover rectangle with the start corner of the polygon it belongs to."""
+    from planar.operators import union
+
+    boxes = _union_boxes(spark, folder)
+    labelled = union.component_labels(boxes)
+    pos = t.positive_area(boxes)
+    return pos.join(labelled, ["xmin", "ymin", "xmax", "ymax"]).select("rect_id", "sheet", "shell_x", "shell_y")
+
+
+RING_COLS = ["shell_x", "shell_y", "ring_x", "ring_y", "is_hole", "seq", "x", "y"]
+
+
+def union_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """Shell and hole rings of the covered region, one row per ring corner."""
+    from planar.operators import union
+
+    return union.union_rings(_union_boxes(spark, folder)).select(*RING_COLS)
+
+
+def union_per_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Shell and hole rings of each sheet's covered region."""
+    from planar.operators import union
+
+    return union.union_rings(_union_boxes(spark, folder), ["sheet"]).select("sheet", *RING_COLS)
+
+
+def union_holes(spark: SparkSession, folder: str) -> DataFrame:
+    """Enclosed gaps of the covered region with corner count, area and owning polygon."""
+    from planar.operators import union
+
+    rings = union.union_rings(_union_boxes(spark, folder))
+    return union.ring_summary(rings).where("is_hole").select(
+        "ring_x", "ring_y", "shell_x", "shell_y", "corners", "area"
+    )
+
+
+def union_wkt(spark: SparkSession, folder: str) -> DataFrame:
+    """Each polygon of the covered region as well-known text with its holes."""
+    from planar.functions.formatting import wkt_point, wkt_ring
+    from planar.operators import union
+
+    rings = union.union_rings(_union_boxes(spark, folder))
+    text = rings.select(
+        "shell_x", "shell_y", "ring_x", "ring_y", "is_hole", "seq", wkt_point(F.col("x"), F.col("y")).alias("p")
+    )
+    per_ring = text.groupBy("shell_x", "shell_y", "ring_x", "ring_y", "is_hole").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("seq", "p"))), lambda s: s["p"]).alias("ps")
+    ).select(
+        "shell_x", "shell_y", "ring_x", "ring_y", "is_hole",
+        wkt_ring(F.concat("ps", F.array(F.col("ps")[0]))).alias("ring"),
+    )
+    order = F.struct(F.col("is_hole"), F.col("ring_y"), F.col("ring_x"), F.col("ring"))
+    per_poly = per_ring.groupBy("shell_x", "shell_y").agg(F.sort_array(F.collect_list(order)).alias("rs"))
+    return per_poly.select(
+        "shell_x", "shell_y",
+        F.concat(F.lit("POLYGON ("), F.array_join(F.transform("rs", lambda r: r["ring"]), ", "), F.lit(")")).alias("wkt"),
+    )
+
+
+def export_wkt(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable cover rectangle as a well-known-text polygon, corners as stored."""
+    from planar.functions.formatting import wkt_point
+    from planar.functions.geometry import all_finite
+
+    covers = t.load(spark, folder, t.COVERS).where(all_finite("x1", "y1", "x2", "y2"))
+    pts = [
+        wkt_point(F.col("x1"), F.col("y1")),
+        wkt_point(F.col("x2"), F.col("y1")),
+        wkt_point(F.col("x2"), F.col("y2")),
+        wkt_point(F.col("x1"), F.col("y2")),
+        wkt_point(F.col("x1"), F.col("y1")),
+    ]
+    return covers.select("rect_id", F.concat(F.lit("POLYGON (("), F.concat_ws(", ", *pts), F.lit("))")).alias("wkt"))

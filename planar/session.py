@@ -52,11 +52,49 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return shared_folder(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint so that loops keep plans small.
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    The data is written to the shared checkpoint folder, so losing an executor
-    afterwards does not force recomputation of the whole lineage.
+    Loops (connected components, pointer doubling, grid tuning) call this
+    once per round, so every round starts from a short plan, and a lost
+    executor never forces recomputation of earlier rounds: the table lives
+    in the shared checkpoint location, not on the executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``planar`` importable in Python workers (once per Spark context).
+
+    Operators that run Python inside tasks (Arrow-batched hull kernels, text
+    formatting) call this; it zips the package and adds it with ``addPyFile``,
+    which Spark distributes to every executor.  Nothing happens when the
+    workers can already import the package from an installed distribution.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in package_dir:
+        _SHIPPED.add(app)
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="planar-pyfiles-"), "planar.zip")
+    root = os.path.dirname(package_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -48,8 +48,8 @@ def _keys(group_cols):
 # ------------------------------------------------------------ disjoint boxes
 
 
-def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
-    """Interior-disjoint boxes ``group..., x0, y0, x1, y1`` covering the union of positive-area boxes."""
+def tile_pieces(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+    """Positive-area boxes clipped to tiles: ``group..., tx, ty, px0, py0, px1, py1``."""
     g = _keys(group_cols)
     T = F.lit(float(tile))
     pos = boxes.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
@@ -57,15 +57,18 @@ def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None, tile:
         *g, "xmin", "ymin", "xmax", "ymax",
         F.explode(F.sequence(F.floor(F.col("xmin") / T), F.floor(F.col("xmax") / T))).alias("tx"),
     ).withColumn("ty", F.explode(F.sequence(F.floor(F.col("ymin") / T), F.floor(F.col("ymax") / T))))
-    pieces = tiled.select(
+    return tiled.select(
         *g, "tx", "ty",
         F.greatest(F.col("xmin"), F.col("tx") * T).alias("px0"),
-        F.least(F.col("xmax"), (F.col("tx") + 1) * T).alias("px1"),
         F.greatest(F.col("ymin"), F.col("ty") * T).alias("py0"),
+        F.least(F.col("xmax"), (F.col("tx") + 1) * T).alias("px1"),
         F.least(F.col("ymax"), (F.col("ty") + 1) * T).alias("py1"),
     ).where((F.col("px1") > F.col("px0")) & (F.col("py1") > F.col("py0")))
-    pieces = cut_lineage(pieces)
 
+
+def tile_disjoint(pieces: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Per tile, interior-disjoint boxes ``group..., tx, ty, x0, y0, x1, y1`` covering its pieces."""
+    g = _keys(group_cols)
     tk = [*g, "tx", "ty"]
     xs = pieces.select(*tk, F.col("px0").alias("x")).unionByName(pieces.select(*tk, F.col("px1").alias("x"))).distinct()
     w = Window.partitionBy(*tk).orderBy("x")
@@ -83,10 +86,30 @@ def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None, tile:
     )
     merged = runs.groupBy(*tk, "r", "run").agg(F.min("py0").alias("y0"), F.max("py1").alias("y1"))
     return merged.join(slabs.select(*tk, "r", "x", "xn"), [*tk, "r"]).select(
-        *g, F.col("x").alias("x0"), "y0", F.col("xn").alias("x1"), "y1"
+        *tk, F.col("x").alias("x0"), "y0", F.col("xn").alias("x1"), "y1"
     )
 
 
+def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+    """Interior-disjoint boxes ``group..., x0, y0, x1, y1`` covering the union of positive-area boxes.
+
+    Tiles bound the work: a box is spread only over the slabs of the tiles
+    it touches, and every window partition (tile, slab) stays small.
+    """
+    pieces = cut_lineage(tile_pieces(boxes, group_cols, tile), "pieces")
+    return tile_disjoint(pieces, group_cols).drop("tx", "ty")
+
+
+def tile_weights(pieces: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Corner weights of each tile's covered region: ``group..., tx, ty, x, y, c``.
+
+    Summing them over tiles gives the union's corner weights (seams cancel),
+    so tiles can be recomputed independently when new rectangles arrive.
+    """
+    g = _keys(group_cols)
+    return corner_weights(tile_disjoint(pieces, g), [*g, "tx", "ty"])
+
+
 # ------------------------------------------------------------- corner sums
 
 

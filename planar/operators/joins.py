@@ -30,17 +30,20 @@ def box_join(
     cell: float = grid.DEFAULT_CELL,
     fanout: int = grid.DEFAULT_FANOUT,
     broadcast_rows: int = BROADCAST_CELL_ROWS,
+    target_levels: list[int] | None = None,
 ) -> DataFrame:
     """``query_id, target_id`` (plus ``target_extra``) for every meeting pair.
 
     Both inputs carry a min/max box.  One row per matching (query row,
-    target row); repeated rows give repeated pairs.
+    target row); repeated rows give repeated pairs.  ``target_levels`` may
+    give the targets' grid levels when known (points are all at level 0),
+    which saves a pass over the target table.
     """
     target_extra = target_extra or []
     q = _as_boxes(queries, query_id, []).withColumn("lvl", grid.box_level(cell, fanout))
     t = _as_boxes(targets, target_id, target_extra).withColumn("lvl", grid.box_level(cell, fanout))
     q_levels = grid.levels_in_use(q)
-    t_levels = grid.levels_in_use(t)
+    t_levels = target_levels if target_levels is not None else grid.levels_in_use(t)
     qc = grid.explode_cells(q, t_levels, cell, fanout)
     tc = grid.explode_cells(t, q_levels, cell, fanout)
     qc = qc.select(*[F.col(c).alias("q_" + c) for c in qc.columns])
@@ -70,7 +73,7 @@ def join_points(
 ) -> DataFrame:
     """Windows (``window_id`` + box) to the point rows (``point_id, x, y``) in or on them."""
     pts = grid.point_boxes(points.select("point_id", "x", "y"))
-    return box_join(windows, pts, "window_id", "point_id", cell=cell, **kw)
+    return box_join(windows, pts, "window_id", "point_id", cell=cell, target_levels=[0], **kw)
 
 
 def keep_unmatched(matches: DataFrame, windows: DataFrame, query_id: str = "window_id") -> DataFrame:

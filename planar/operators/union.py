@@ -182,7 +182,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")), "labels")
     for _ in range(MAX_ROUNDS):
         spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
@@ -192,12 +192,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = cand.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
+        # The round's table records which labels moved, so the convergence
+        # test is a scan of the written table rather than another join.
+        step = cut_lineage(
+            jumped.join(labels.withColumnRenamed("label", "old"), "node").select(
+                "node", "label", (F.col("label") != F.col("old")).alias("moved")
+            ),
+            "labels",
         )
-        labels = jumped
-        if changed.isEmpty():
+        labels = step.select("node", "label")
+        if step.where("moved").isEmpty():
             break
     return labels
 

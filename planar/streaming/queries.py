@@ -71,11 +71,11 @@ def _usable(points: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- stateless
 
 
-def stream_range_query(spark: SparkSession, folder: str) -> DataFrame:
+def stream_range_query(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Arriving point records inside the standard window, appended as they arrive."""
     from planar.plans.tables import RANGE_WINDOW
 
-    pts = table_stream(spark, folder, t.POINTS)
+    pts = table_stream(spark, folder, t.POINTS, max_files)
     hits = filters.range_query(pts, RANGE_WINDOW).select("point_id", "dataset", "x", "y", "loaded_at")
     data, ckpt = state_paths(spark, "stream_range_query", folder)
     _drain(_append(hits, data, ckpt))
@@ -105,18 +105,18 @@ def geofence(points: DataFrame, windows: DataFrame, cell: float = grid.DEFAULT_C
     )
 
 
-def stream_join_points(spark: SparkSession, folder: str) -> DataFrame:
+def stream_join_points(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Arriving point records matched to the fixed query windows, appended per match."""
     windows = t.window_boxes(t.load(spark, folder, t.WINDOWS))
-    matches = geofence(_usable(table_stream(spark, folder, t.POINTS)), windows)
+    matches = geofence(_usable(table_stream(spark, folder, t.POINTS, max_files)), windows)
     data, ckpt = state_paths(spark, "stream_join_points", folder)
     _drain(_append(matches, data, ckpt))
     return spark.read.parquet(data)
 
 
-def stream_quarantine_bad_points(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_bad_points(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Split arriving point records into a clean table and a quarantine; returns the quarantine."""
-    pts = table_stream(spark, folder, t.POINTS)
+    pts = table_stream(spark, folder, t.POINTS, max_files)
     clean, bad = filters.split_points(pts)
     clean_data, clean_ckpt = state_paths(spark, "stream_quarantine_bad_points/clean", folder)
     bad_data, bad_ckpt = state_paths(spark, "stream_quarantine_bad_points/quarantine", folder)
@@ -124,9 +124,9 @@ def stream_quarantine_bad_points(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(bad_data)
 
 
-def stream_ingest_shapes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_shapes(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Parse arriving join-input lines into typed shapes; rejected lines go to a quarantine table."""
-    lines = line_io.with_kind(table_stream(spark, folder, t.LINES), *line_io.SHAPE_KINDS)
+    lines = line_io.with_kind(table_stream(spark, folder, t.LINES, max_files), *line_io.SHAPE_KINDS)
     parsed = line_io.parse_shape_lines(lines)
     good = parsed.where(F.col("reason").isNull()).drop("line", "reason")
     bad = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
@@ -139,10 +139,10 @@ def stream_ingest_shapes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- counts
 
 
-def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Running count of arriving point records per window id (state-store aggregation)."""
     windows = t.window_boxes(t.load(spark, folder, t.WINDOWS))
-    matches = geofence(_usable(table_stream(spark, folder, t.POINTS)), windows)
+    matches = geofence(_usable(table_stream(spark, folder, t.POINTS, max_files)), windows)
     counts = matches.groupBy("query_id").agg(F.count(F.lit(1)).alias("points"))
     data, ckpt = state_paths(spark, "stream_window_counts", folder)
 
@@ -198,8 +198,8 @@ def _last_version(spark: SparkSession, data: str, before: int, schema: str) -> D
 HULL_SCHEMA = "seq int, x double, y double"
 
 
-def _run_hull_stream(spark: SparkSession, folder: str, query: str) -> str:
-    pts = _usable(table_stream(spark, folder, t.POINTS)).select("x", "y")
+def _run_hull_stream(spark: SparkSession, folder: str, query: str, max_files: int | None = None) -> str:
+    pts = _usable(table_stream(spark, folder, t.POINTS, max_files)).select("x", "y")
     data, ckpt = state_paths(spark, query, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -214,15 +214,15 @@ def _run_hull_stream(spark: SparkSession, folder: str, query: str) -> str:
     return data
 
 
-def stream_convex_hull(spark: SparkSession, folder: str) -> DataFrame:
+def stream_convex_hull(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Hull of all point records seen so far, updated per batch from the previous hull."""
-    data = _run_hull_stream(spark, folder, "stream_convex_hull")
+    data = _run_hull_stream(spark, folder, "stream_convex_hull", max_files)
     return _latest(spark, data, HULL_SCHEMA)
 
 
-def stream_farthest_pair(spark: SparkSession, folder: str) -> DataFrame:
+def stream_farthest_pair(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Farthest pair seen so far: both ends are corners of the running hull."""
-    data = _run_hull_stream(spark, folder, "stream_convex_hull")
+    data = _run_hull_stream(spark, folder, "stream_convex_hull", max_files)
     return pairs.farthest_pair(_latest(spark, data, HULL_SCHEMA).select("x", "y"))
 
 
@@ -270,9 +270,9 @@ def closest_update(batch: DataFrame, seen: DataFrame, best: DataFrame | None) ->
     return pairs._best(pool, [], largest=False)
 
 
-def stream_closest_pair(spark: SparkSession, folder: str) -> DataFrame:
+def stream_closest_pair(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Closest pair of all point records seen so far, updated incrementally per batch."""
-    pts = _usable(table_stream(spark, folder, t.POINTS)).select("x", "y")
+    pts = _usable(table_stream(spark, folder, t.POINTS, max_files)).select("x", "y")
     data, ckpt = state_paths(spark, "stream_closest_pair", folder)
     seen_path = data + "_points"
 
@@ -295,7 +295,7 @@ def stream_closest_pair(spark: SparkSession, folder: str) -> DataFrame:
 CORNER_SCHEMA = "x double, y double"
 
 
-def stream_union_vertices(spark: SparkSession, folder: str) -> DataFrame:
+def stream_union_vertices(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Corners of the union of all cover rectangles seen so far.
 
     State per batch: the tile pieces seen so far and the corner weights per
@@ -303,7 +303,7 @@ def stream_union_vertices(spark: SparkSession, folder: str) -> DataFrame:
     other tiles are carried over, and the corners are the points whose
     weights sum to non-zero.
     """
-    boxes = t.cover_boxes(table_stream(spark, folder, t.COVERS)).select("xmin", "ymin", "xmax", "ymax")
+    boxes = t.cover_boxes(table_stream(spark, folder, t.COVERS, max_files)).select("xmin", "ymin", "xmax", "ymax")
     data, ckpt = state_paths(spark, "stream_union_vertices", folder)
     pieces_path, weights_path = data + "_pieces", data + "_weights"
     piece_schema = "tx bigint, ty bigint, px0 double, py0 double, px1 double, py1 double"

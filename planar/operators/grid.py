@@ -81,7 +81,7 @@ def explode_cells(
     )
 
 
-def _prefixed(df: DataFrame, prefix: str, keep_box: bool) -> DataFrame:
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
@@ -110,8 +110,8 @@ def meeting_pairs(
     left_levels = levels_in_use(left)
     right_levels = levels_in_use(right)
 
-    lc = _prefixed(explode_cells(left, right_levels, cell, fanout), left_prefix, True)
-    rc = _prefixed(explode_cells(right, left_levels, cell, fanout), right_prefix, True)
+    lc = _prefixed(explode_cells(left, right_levels, cell, fanout), left_prefix)
+    rc = _prefixed(explode_cells(right, left_levels, cell, fanout), right_prefix)
 
     def lcol(c):
         return F.col(left_prefix + c)

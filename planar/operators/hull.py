@@ -54,7 +54,7 @@ def _strictly_inside(extremes: list[tuple]) -> "F.Column":
         bx, by = extremes[(i + 1) % len(extremes)]
         dx, dy = bx - ax, by - ay
         px, py = F.col("x") - ax, F.col("y") - ay
-        if not hasattr(dx, "_jc") and dx == 0 and dy == 0:
+        if dx == 0 and dy == 0:
             continue
         cross = dx * py - dy * px
         scale = F.abs(dx * py) + F.abs(dy * px)
@@ -219,15 +219,44 @@ def corner_points(points: DataFrame, hull: DataFrame, cols: list[str]) -> DataFr
     return pts.join(corners, ["_x", "_y"]).select(*cols, "seq")
 
 
+def _deep_inside(points: DataFrame, delta: float):
+    """Predicate: deeper than ``delta`` inside the polygon of the eight extreme points.
+
+    That polygon lies inside the hull, so such points are farther than
+    ``delta`` from the hull's boundary.  The test keeps a relative margin, so
+    rounding can only keep extra points.
+    """
+    row = _extremes(usable_locations(points, []), []).first()
+    if row is None or row["e0"] is None:
+        return F.lit(False)
+    corners = [(row[f"e{i}"]["x"], row[f"e{i}"]["y"]) for i in range(8)]
+    ring = [c for i, c in enumerate(corners) if c != corners[i - 1]]
+    if len(ring) < 3:
+        return F.lit(False)
+    cond = None
+    for i in range(len(ring)):
+        (ax, ay), (bx, by) = ring[i], ring[(i + 1) % len(ring)]
+        dx, dy = bx - ax, by - ay
+        length = (dx * dx + dy * dy) ** 0.5
+        px, py = F.col("x") - ax, F.col("y") - ay
+        cross = F.lit(dx) * py - F.lit(dy) * px
+        scale = F.abs(F.lit(dx) * py) + F.abs(F.lit(dy) * px)
+        edge = cross > F.lit(float(delta) * length) + scale * _MARGIN
+        cond = edge if cond is None else cond & edge
+    return cond
+
+
 def hull_band(points: DataFrame, hull: DataFrame, delta: float, cols: list[str]) -> DataFrame:
     """Rows within ``delta`` of the hull boundary (every usable point is inside the hull).
 
-    Distance to an edge segment: perpendicular distance when the projection
-    falls on the segment, else the distance to the nearer end.  Compared as
-    squares, without square roots.
+    Points deep inside the extreme-point polygon are dropped by a built-in
+    filter first; only the rest are compared with the hull's edges.  Distance
+    to an edge segment: perpendicular distance when the projection falls on
+    the segment, else the distance to the nearer end, compared as squares.
     """
     edges = hull_edges(hull).select("ax", "ay", "bx", "by")
-    pts = points.where(all_finite("x", "y")).select(*cols)
+    usable = points.where(all_finite("x", "y"))
+    pts = usable.where(~_deep_inside(usable, delta)).select(*cols)
     dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     px, py = F.col("x") - F.col("ax"), F.col("y") - F.col("ay")
     qx, qy = F.col("x") - F.col("bx"), F.col("y") - F.col("by")

@@ -154,7 +154,8 @@ def line_sums(corners: DataFrame, group_cols: list[str] | None = None) -> DataFr
     )
 
 
-def _convex(col_prefix=""):
+def _convex():
+    """Whether a single-quadrant-change corner is convex (one covered quadrant) rather than reflex."""
     gnz = F.when(F.col("g_right") != 0, F.col("g_right")).otherwise(F.col("g_left"))
     return (gnz > 0) == (F.col("h_above") != 0)
 
@@ -185,21 +186,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")), "labels")
     for _ in range(MAX_ROUNDS):
         spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        # The node's previous label rides along in the same aggregation, so the
+        # convergence test needs no extra join.
+        cand = spread.unionByName(own).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
-        cand = spread.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         parent = cand.select(F.col("node").alias("label"), F.col("label").alias("plabel"))
         jumped = cand.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        )
-        # The round's table records which labels moved, so the convergence
-        # test is a scan of the written table rather than another join.
-        step = cut_lineage(
-            jumped.join(labels.withColumnRenamed("label", "old"), "node").select(
-                "node", "label", (F.col("label") != F.col("old")).alias("moved")
-            ),
-            "labels",
+            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), "old"
         )
+        step = cut_lineage(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("moved")), "labels")
         labels = step.select("node", "label")
         if step.where("moved").isEmpty():
             break

@@ -216,11 +216,33 @@ def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> D
         return ((w > 0) | (h > 0)) & (F.col("l_node") < F.col("r_node"))
 
     pairs = grid.meeting_pairs(nodes, nodes, linked, keys=g)
-    edges = pairs.select(F.col("l_node").alias("a"), F.col("r_node").alias("b"))
-    labels = connected_components(nodes.select("node"), edges)
-    return nodes.join(labels, "node").select(
+    # Propagate on long ids: rank order equals node order, so the least id
+    # of a component is its least node.  Ranks come from a sort of the
+    # materialised nodes, so they are stable under recomputation.
+    ranked = cut_lineage(_rank_nodes(nodes.select("node")), "ranked")
+    ids = ranked.select(F.col("node").alias("l_node"), F.col("nid").alias("a"))
+    edges = pairs.select("l_node", "r_node").join(ids, "l_node").join(
+        ids.select(F.col("l_node").alias("r_node"), F.col("a").alias("b")), "r_node"
+    ).select("a", "b")
+    labels = connected_components(ranked.select(F.col("nid").alias("node")), edges)
+    roots = ranked.select(F.col("nid").alias("label"), F.col("node").alias("root"))
+    named = ranked.select("node", F.col("nid")).join(labels.withColumnRenamed("node", "nid"), "nid").join(roots, "label")
+    return nodes.join(named.select("node", "root"), "node").select(
         *g, "xmin", "ymin", "xmax", "ymax", "node",
-        F.col("label.xmin").alias("shell_x"), F.col("label.ymin").alias("shell_y"),
+        F.col("root.xmin").alias("shell_x"), F.col("root.ymin").alias("shell_y"),
+    )
+
+
+def _rank_nodes(nodes: DataFrame) -> DataFrame:
+    """Dense long ids in node order, numbered per partition of a range sort (no single-task window)."""
+    ordered = cut_lineage(nodes.orderBy("node").withColumn("_part", F.spark_partition_id()), "sorted")
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select(
+        "_part", F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    )
+    local = Window.partitionBy("_part").orderBy("node")
+    return ordered.withColumn("_i", F.row_number().over(local)).join(F.broadcast(offsets), "_part").select(
+        "node", (F.col("_off") + F.col("_i")).cast("long").alias("nid")
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import packing, token_counts
+from planar.llm import language_id, packing, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,33 @@ def vocabulary(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def share_of_ids(parts: int) -> Column:
+    """A document's part among ``parts``, from its id: the same in every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning."""
+    documents = table(spark, folder, "documents").withColumn("held_out", share_of_ids(3) == 1)
+    model = language_id.learn(documents.where("NOT held_out"), vocabulary("piece_bpe_32k.model"))
+    texts = documents.select("doc_id", "held_out", "text")
+    return language_id.identify(texts, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of them is held out from learning."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(share_of_ids(4) != 2)
+    model = toxicity.learn(documents.join(labels, "doc_id"))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        (share_of_ids(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "toxic_words",
+    )
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts.count_tokens(table(spark, folder, "documents"), vocabulary())

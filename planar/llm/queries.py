@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import language_id, packing, token_counts, toxicity
+from planar.llm import decontaminate, language_id, packing, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +46,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of how many items."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(documents, table(spark, folder, "benchmark"))
+    hit = F.zip_with("found.ends", "found.starts", lambda end, start: end - start)
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        F.aggregate(hit, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.items") > 0).alias("contaminated"),
+    )
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts.count_tokens(table(spark, folder, "documents"), vocabulary())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, packing, token_counts, toxicity
+from planar.llm import decontaminate, language_id, packing, token_counts, toxicity, web_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +46,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive and read back through its index."""
+    pages = table(spark, folder, "pages").select(
+        F.col("page_id").alias("id"), "url", F.encode("html", "UTF-8").alias("payload")
+    )
+    return web_archive.archive(pages).select(
+        F.col("id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_bytes")).alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of how many items."""
     documents = table(spark, folder, "documents").select("doc_id", "text")

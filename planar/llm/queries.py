@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, packing, token_counts, toxicity, web_archive
+from planar.llm import decontaminate, language_id, packing, personal_data, token_counts, toxicity, web_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of them is held out from learning."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(share_of_ids(4) != 2)
-    model = toxicity.learn(documents.join(labels, "doc_id"))
+    model = toxicity.learn(documents, labels)
     return toxicity.score(documents, model).select(
         "doc_id",
         (share_of_ids(4) == 2).alias("held_out"),
@@ -84,3 +84,22 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 4,096 tokens."""
     return packing.pack(table(spark, folder, "documents"), vocabulary())
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document: those the strict rules find, and all."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find(documents, personal_data.learn(documents))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

@@ -9,14 +9,15 @@ odds of the toxic state.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planar.llm.memo import Memo
 from planar.session import ship_package
 
 #: Keeps a-z and bytes beyond ASCII, lowers A-Z, and makes white space of all else.
@@ -55,20 +56,32 @@ def chain_odds(weights: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> t
     return ahead, behind
 
 
+def beginning(word: bytes) -> bytes:
+    """The first six bytes of a longer word; shorter ones have none of their own."""
+    return word[:6] if len(word) > 6 else b""
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of known words, of all others, of moves between states, and of the document score."""
+    """Weights of words and beginnings, of all others, of moves between states, and of the document score."""
 
     words: dict[bytes, float]
-    other: float
+    beginnings: dict[bytes, float]
+    others: tuple[float, float]
     moves: np.ndarray
     score: np.ndarray
 
+    @cached_property
+    def weights(self) -> Memo:
+        word, start = self.others
+        return Memo(lambda w: self.words.get(w, word) + self.beginnings.get(beginning(w), start))
+
     def marginals(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability of being toxic, all texts in a row, and the texts' lengths."""
         lengths = np.fromiter(map(len, texts), "i8", len(texts))
-        known, other = self.words.get, repeat(self.other)
-        weights = np.concatenate([np.fromiter(map(known, t, other), float, len(t)) for t in texts] or [np.empty(0)])
+        weight = self.weights.__getitem__
+        weights = np.fromiter((x for t in texts for x in map(weight, t)), float, int(lengths.sum()))
+        self.weights.trim()
         ahead, behind = chain_odds(weights, lengths, self.moves)
         odds = ahead * behind
         return odds / (1 + odds), lengths
@@ -93,52 +106,68 @@ def document_features(marginal: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), np.log1p(toxic), likeliest])
 
 
-def toxic_words(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
-    """Words that mark toxic texts.
+def marks_toxic(value: np.ndarray, context: np.ndarray, toxic: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
+    """Which values mark toxic texts.
 
-    Counts the different words that each word follows, not its occurrences, so that a
-    text with many copies lends no weight to the rare words in it.  A toxic word follows
-    at least four in toxic texts, and ten times as many, for the texts' number, as elsewhere.
+    ``value``, ``context`` and ``toxic`` have each occurrence, what it stands with and its
+    text's label; ``texts`` the numbers of other and of toxic texts.  Counts the different
+    contexts of a value, not its occurrences, so that a text with many copies lends no
+    weight to what is rare in it.  A value that marks has at least four in toxic texts, and
+    one for every fifty of these texts; and ten times as many as in as many other texts.
     """
-    pairs = [set(), set()]
-    for words, label in zip(texts, toxic):
-        pairs[int(label)].update(zip([b"", *words], words))
-    seen: list[dict[bytes, int]] = [{}, {}]
-    for counts, found in zip(seen, pairs):
-        for _, word in found:
-            counts[word] = counts.get(word, 0) + 1
-    share = max(1, (~toxic).sum()) / max(1, toxic.sum())
-    return {w for w, n in seen[1].items() if n >= 4 and n * share >= 10 * (seen[0].get(w, 0) + 0.1 * share)}
+    least = max(4, texts[1] / 50)
+    share = max(1, texts[0]) / max(1, texts[1])
+    size, width = int(value.max(initial=-1)) + 1, int(context.max(initial=-1)) + 2
+    pairs = value * width + context + 1
+    inside, outside = (np.bincount(np.unique(pairs[x]) // width, minlength=size) for x in (toxic, ~toxic))
+    return (inside >= least) & (inside * share >= 10 * (outside + 0.1 * share))
 
 
 def fit(texts: list[list[bytes]], toxic: np.ndarray, importance: np.ndarray, rounds: int = 60) -> ToxicityModel:
     """Weights that make the texts' word labels likely, then those of the document score.
 
-    ``importance`` says how many labelled texts each one stands for.
+    A word of a toxic text is labelled toxic if it marks such texts, by the words it
+    follows, or if its beginning does, by the words that begin so.  ``importance`` says
+    how many labelled texts each one stands for.
     """
-    marks = toxic_words(texts, toxic)
-    spread: dict[bytes, int] = {}
-    for words in texts:
-        for word in set(words):
-            spread[word] = spread.get(word, 0) + 1
-    ids = {w: i for i, w in enumerate((w for w, n in spread.items() if n > 2), 1)}  # 0: all others
     lengths = np.fromiter(map(len, texts), "i8", len(texts))
-    word = np.concatenate([np.fromiter((ids.get(w, 0) for w in t), "i8", len(t)) for t in texts] or [np.empty(0, "i8")])
-    label = np.concatenate([np.fromiter((bool(y) and w in marks for w in t), bool, len(t)) for t, y in zip(texts, toxic)] or [np.empty(0, bool)])
-    follows = np.ones(len(word), bool)
+    follows = np.ones(int(lengths.sum()), bool)
     follows[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
     later = np.flatnonzero(follows)
-
-    size = len(ids) + 1
-    weights, moves = np.full(size, -2.0), np.zeros((2, 2))
+    words: dict[bytes, int] = {}
+    word = np.fromiter((words.setdefault(w, len(words)) for t in texts for w in t), "i8", len(follows))
+    starts: dict[bytes, int] = {}
+    start_of = np.fromiter((starts.setdefault(beginning(w), len(starts)) for w in words), "i8", len(words))
+    before = np.full(len(word), -1)
+    before[later] = word[later - 1]
+    label, sizes = np.repeat(toxic, lengths), ((~toxic).sum(), toxic.sum())
+    outside = np.bincount(word[~label], minlength=len(words))
+    label &= (
+        marks_toxic(word, before, label, sizes)[word]
+        | (marks_toxic(start_of[word], word, label, sizes)[start_of[word]] & (outside[word] < 3))
+    )
+
+    # Words and beginnings seen once or twice share a weight with those not seen at all.
+    def numbered(names: dict[bytes, int], value: np.ndarray) -> tuple[dict[bytes, int], np.ndarray]:
+        common = np.bincount(value, minlength=len(names)) > 2
+        number = np.where(common, np.cumsum(common), 0)
+        return {name: int(number[i]) for name, i in names.items() if common[i]}, number[value]
+
+    start_ids, start = numbered(starts, start_of[word])
+    ids, word = numbered(words, word)
+    start += len(ids) + 1
+
+    size = len(ids) + len(start_ids) + 2
+    weights, moves = np.zeros(size), np.zeros((2, 2))
+    weights[: len(ids) + 1] = np.where(np.bincount(word, label, len(ids) + 1) > 0, 3.0, -3.0)
     steps = np.zeros(size + 4)
     for _ in range(rounds):
-        ahead, behind = chain_odds(weights[word], lengths, np.exp(moves))
+        ahead, behind = chain_odds(weights[word] + weights[start], lengths, np.exp(moves))
         odds = ahead * behind
         miss = label - odds / (1 + odds)
-        slope = np.bincount(word, miss, size) - 0.01 * weights
+        slope = np.bincount(word, miss, size) + np.bincount(start, miss, size) - 0.01 * weights
         # Probability of each move: what leads up to it, the move, and what comes after.
-        into = np.exp(weights[word[later]]) * behind[later]
+        into = np.exp(weights[word[later]] + weights[start[later]]) * behind[later]
         joint = np.exp(moves)[:, :, None] * np.stack([np.ones(len(later)), ahead[later - 1]])[:, None] * np.stack([np.ones(len(later)), into])[None]
         joint /= joint.sum((0, 1))
         made = np.bincount(2 * label[later - 1] + label[later], minlength=4).reshape(2, 2)
@@ -147,25 +176,31 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, importance: np.ndarray, rou
         change = 0.5 * slope / np.sqrt(steps + 1e-9)
         weights, moves = weights + change[:size], moves + change[size:].reshape(2, 2)
 
-    model = ToxicityModel({w: float(weights[i]) for w, i in ids.items()}, float(weights[0]), np.exp(moves), np.zeros(3))
+    others = float(weights[0]), float(weights[len(ids) + 1])
+    known = {w: float(weights[i]) for w, i in ids.items()}
+    begun = {w: float(weights[i + len(ids) + 1]) for w, i in start_ids.items()}
+    model = ToxicityModel(known, begun, others, np.exp(moves), np.zeros(3))
     features = document_features(*model.marginals(texts))
     score = np.zeros(3)
     for _ in range(25):  # Newton's method for a logistic regression
         p = 1 / (1 + np.exp(-features @ score))
         curve = (features * (importance * p * (1 - p))[:, None]).T @ features + 0.1 * np.eye(3)
         score = score + np.linalg.solve(curve, features.T @ (importance * (toxic - p)) - 0.1 * score)
-    return ToxicityModel(model.words, model.other, model.moves, score)
+    return replace(model, score=score)
 
 
-def learn(labelled: DataFrame, texts_per_label: int = 1500) -> ToxicityModel:
-    """A model from ``text`` and ``toxic`` (0 or 1), on a random sample of about so many texts of each label.
+def learn(documents: DataFrame, labels: DataFrame, texts_per_label: int = 1500) -> ToxicityModel:
+    """A model from the ``text`` of documents and the ``toxic`` (0 or 1) of labels with the same ``doc_id``.
 
-    Rows without a label teach nothing; a null text is an empty one.
+    Learns from a random sample of about ``texts_per_label`` labels of each value, small
+    enough to be sent to all executors.  Rows without a label teach nothing; a null text
+    is an empty one.  Without any labelled text, every text scores a half.
     """
-    labelled = labelled.select("toxic", F.encode("text", "UTF-8").alias("text")).where("toxic IN (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     shares = {k: min(1.0, texts_per_label / n) for k, n in sizes.items()}
-    rows = labelled.sampleBy("toxic", shares, seed=1).collect()
+    texts = documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    rows = texts.join(F.broadcast(labels.sampleBy("toxic", shares, seed=1)), "doc_id").select("toxic", "text").collect()
     toxic = np.array([row["toxic"] == 1 for row in rows], bool)
     return fit([split_words(row["text"]) for row in rows], toxic, np.array([1 / shares[row["toxic"]] for row in rows]))
 

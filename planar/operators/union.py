@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planar.operators import grid
+from planar.operators.components import connected_components
 from planar.session import cut_lineage
 
 DEFAULT_TILE = 256.0
@@ -172,39 +173,6 @@ def box_nodes(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFram
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, label`` where label is the least node of its component.
-
-    ``edges`` has ``a, b`` node keys.  Labels spread along edges and then jump
-    to their own label's label (shortcutting), which roughly halves distances
-    each round.  Each round is checkpointed to keep the plan small.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")), "labels")
-    for _ in range(MAX_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        # The node's previous label rides along in the same aggregation, so the
-        # convergence test needs no extra join.
-        cand = spread.unionByName(own).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
-        )
-        parent = cand.select(F.col("node").alias("label"), F.col("label").alias("plabel"))
-        jumped = cand.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), "old"
-        )
-        step = cut_lineage(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("moved")), "labels")
-        labels = step.select("node", "label")
-        if step.where("moved").isEmpty():
-            break
-    return labels
-
-
 def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Distinct positive-area boxes with ``shell_x, shell_y``: the least corner of their polygon."""
     g = _keys(group_cols)
@@ -224,7 +192,10 @@ def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> D
     edges = pairs.select("l_node", "r_node").join(ids, "l_node").join(
         ids.select(F.col("l_node").alias("r_node"), F.col("a").alias("b")), "r_node"
     ).select("a", "b")
-    labels = connected_components(ranked.select(F.col("nid").alias("node")), edges)
+    linked_ids = connected_components(edges)
+    labels = ranked.select(F.col("nid").alias("node")).join(linked_ids, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
     roots = ranked.select(F.col("nid").alias("label"), F.col("node").alias("root"))
     named = ranked.select("node", F.col("nid")).join(labels.withColumnRenamed("node", "nid"), "nid").join(roots, "label")
     return nodes.join(named.select("node", "root"), "node").select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, packing, personal_data, token_counts, toxicity, web_archive
+from planar.llm import decontaminate, language_id, packing, personal_data, shingle_join, token_counts, toxicity, web_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("certain"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words, directly or by way of others."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"), width=4, percent=85)

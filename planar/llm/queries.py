@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, packing, personal_data, shingle_join, token_counts, toxicity, web_archive
+from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, web_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +108,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of four words, directly or by way of others."""
     return shingle_join.similar_documents(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The likelihood of every document under a language model; a seventh of them is held out from learning."""
+    documents = table(spark, folder, "documents").select("doc_id", (share_of_ids(7) == 2).alias("held_out"), "text")
+    return language_model.score_texts(documents, documents.where("NOT held_out"))

@@ -1 +1,65 @@
-"""Stages that turn a document table into packed training sequences."""
+"""Turns a table of documents into packed training sequences, stage by stage.
+
+Every stage takes the documents that the one before it kept, and its result is written
+before the next one reads it, so a lost executor costs no more than its stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from planar.llm import decontaminate, language_id, packing, personal_data, shingle_join
+from planar.llm.queries import table, vocabulary
+from planar.session import cut_lineage
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a letter, and those in which no language has half the weight.
+
+    Fills in missing languages.  The model learns from the languages that are given.
+    """
+    found = language_id.identify(docs, language_id.learn(docs, vocabulary("piece_bpe_32k.model")))
+    kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents that share most of their runs of five words, keep the one with the smallest id."""
+    groups = shingle_join.similar_documents(docs, width=5, percent=80)
+    others = groups.where("doc_id > component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut the benchmark's passages out of the texts."""
+    clean = decontaminate.remove_passages(docs, table(spark, folder, "benchmark"))
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace addresses, card numbers and telephone numbers by their kind."""
+    clean = personal_data.redact(docs, personal_data.learn(docs))
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Place the documents' tokens in sequences of 4,096."""
+    return packing.pack(docs, vocabulary())
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_each),
+    ("benchmarks", remove_benchmarks),
+    ("personal_data", redact_personal_data),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the folder's documents; returns the packed pieces."""
+    docs = table(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, folder), name)
+    return docs

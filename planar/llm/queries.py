@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, web_archive
+from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +114,10 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The likelihood of every document under a language model; a seventh of them is held out from learning."""
     documents = table(spark, folder, "documents").select("doc_id", (share_of_ids(7) == 2).alias("held_out"), "text")
     return language_model.score_texts(documents, documents.where("NOT held_out"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors to every twentieth one."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_search.nearest(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.withColumnRenamed("id", "vec_id")

@@ -7,7 +7,7 @@ literal windows reach the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INF = float("inf")
@@ -72,6 +72,35 @@ def distance(x1="x1", y1="y1", x2="x2", y2="y2") -> Column:
     return F.sqrt(squared_distance(x1, y1, x2, y2))
 
 
+def with_exact_square(pairs: DataFrame, name: str = "square") -> DataFrame:
+    """``pairs`` of ``x1, y1, x2, y2`` with the squared distance as two doubles, ``high`` and ``low``.
+
+    ``low`` is what ``high`` lacks, so their order is that of the distances to about 31
+    digits, where a rounded root would call many distances equal.  Built step by step, from
+    sums and products whose rounding errors are doubles too.
+    """
+    c = F.col
+
+    def total(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
+        df = df.withColumn(f"_{out}", c(a) + c(b))
+        df = df.withColumn("_part", c(f"_{out}") - c(a))
+        return df.withColumn(f"_{out}_low", (c(a) - (c(f"_{out}") - c("_part"))) + (c(b) - c("_part")))
+
+    def squared(df: DataFrame, a: str) -> DataFrame:
+        df = df.withColumn("_scaled", c(a) * 134217729.0)
+        df = df.withColumn("_top", c("_scaled") - (c("_scaled") - c(a))).withColumn("_rest", c(a) - c("_top"))
+        df = df.withColumn(f"{a}_2", c(a) * c(a))
+        error = ((c("_top") * c("_top") - c(f"{a}_2")) + 2 * c("_top") * c("_rest")) + c("_rest") * c("_rest")
+        return df.withColumn(f"{a}_2_low", error + 2 * c(a) * c(f"{a}_low") + c(f"{a}_low") * c(f"{a}_low"))
+
+    df = pairs.withColumns({"_x1": -c("x1"), "_y1": -c("y1")})
+    df = squared(squared(total(total(df, "x2", "_x1", "dx"), "y2", "_y1", "dy"), "_dx"), "_dy")
+    df = total(df, "_dx_2", "_dy_2", "sum")
+    df = df.withColumn("_low", c("_sum_low") + (c("_dx_2_low") + c("_dy_2_low")))
+    df = total(df, "_sum", "_low", "all")
+    return df.select(*pairs.columns, F.struct(c("_all").alias("high"), c("_all_low").alias("low")).alias(name))
+
+
 def normalize_zero(c) -> Column:
     """Map -0.0 to 0.0 so that equal locations compare and group as one."""
     c = col(c)

@@ -8,6 +8,7 @@ arithmetic decides the rest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,16 +18,21 @@ _EPS = 2.0 ** -50
 
 def orientation(ax: float, ay: float, bx: float, by: float, cx: float, cy: float) -> int:
     """Sign of the cross product (b - a) x (c - a): 1 left turn, -1 right turn, 0 collinear."""
-    l = (bx - ax) * (cy - ay)
-    r = (by - ay) * (cx - ax)
+    return turn(ax, ay, bx, by, ax, ay, cx, cy)
+
+
+def turn(ax: float, ay: float, bx: float, by: float, cx: float, cy: float, dx: float, dy: float) -> int:
+    """Sign of the cross product (b - a) x (d - c)."""
+    l = (bx - ax) * (dy - cy)
+    r = (by - ay) * (dx - cx)
     det = l - r
-    bound = _EPS * (abs(l) + abs(r) + abs(bx - ax) * abs(cy - ay) + abs(by - ay) * abs(cx - ax))
+    bound = 2 * _EPS * (abs(l) + abs(r))
     if det > bound:
         return 1
     if -det > bound:
         return -1
-    fa, fb, fc = (Fraction(ax), Fraction(ay)), (Fraction(bx), Fraction(by)), (Fraction(cx), Fraction(cy))
-    exact = (fb[0] - fa[0]) * (fc[1] - fa[1]) - (fb[1] - fa[1]) * (fc[0] - fa[0])
+    ax, ay, bx, by, cx, cy, dx, dy = map(Fraction, (ax, ay, bx, by, cx, cy, dx, dy))
+    exact = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
     return (exact > 0) - (exact < 0)
 
 
@@ -61,6 +67,24 @@ def hull_ccw(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
     return ring if len(ring) > 1 else lower[:1]
 
 
+def opposite_pairs(ring: list[tuple[float, float]]) -> Iterator[tuple[tuple[float, float], tuple[float, float]]]:
+    """Corner pairs that two parallel lines can touch, from a counter-clockwise ring.
+
+    Walks the edges, while the corner farthest from the edge walks ahead of them.
+    """
+    n, j = len(ring), 1
+    for i in range(n if n > 1 else 0):
+        start, end = ring[i], ring[(i + 1) % n]
+        yield start, ring[j]
+        while (side := turn(*start, *end, *ring[j], *ring[(j + 1) % n])) > 0:
+            j = (j + 1) % n
+            yield start, ring[j]
+        yield end, ring[j]
+        if side == 0:
+            yield start, ring[(j + 1) % n]
+            yield end, ring[(j + 1) % n]
+
+
 def hull_clockwise(xs, ys) -> list[tuple[float, float]]:
     """True corners clockwise from the lowest (least y, then least x) corner."""
     ccw = hull_ccw(unique_points(xs, ys))

@@ -9,10 +9,11 @@ the cell key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planar.operators import grid
+from planar.session import cut_lineage
 
 BROADCAST_CELL_ROWS = 2_000_000
 
@@ -109,9 +110,8 @@ def sorted_match_lists(lists: DataFrame) -> DataFrame:
 
 def with_position(ordered: DataFrame, order_col: str) -> DataFrame:
     """Add a 0-based ``position`` to a globally sorted DataFrame without a single-partition window."""
-    from pyspark.sql import Window
-
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    # Written once: planned twice, a sort can deal its rows into other partitions each time.
+    tagged = cut_lineage(ordered.withColumn("_part", F.spark_partition_id()), "sorted")
     local = Window.partitionBy("_part").orderBy(order_col)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

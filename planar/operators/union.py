@@ -423,8 +423,12 @@ def _numbered(nodes: DataFrame) -> DataFrame:
 
 
 def _ring_keys(nodes: DataFrame) -> DataFrame:
-    """Pointer doubling: each node's ring key, the least (y, x) start point on its cycle."""
-    state = cut_lineage(nodes.select("id", "nxt", F.struct(F.col("ky").alias("y"), F.col("kx").alias("x")).alias("key")))
+    """Pointer doubling: each node's ring key, the edge with the least (y, x) start point on its cycle.
+
+    The edge's id keeps apart the rings of different groups that start at the same point.
+    """
+    key = F.struct(F.col("ky").alias("y"), F.col("kx").alias("x"), "id").alias("key")
+    state = cut_lineage(nodes.select("id", "nxt", key))
     for _ in range(MAX_ROUNDS):
         ahead = state.select(F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("key").alias("key2"))
         step = cut_lineage(
@@ -434,8 +438,8 @@ def _ring_keys(nodes: DataFrame) -> DataFrame:
         )
         state = step.drop("old")
         if step.where(F.col("key") != F.col("old")).isEmpty():
-            break
-    return state.select("id", "key")
+            return state.select("id", "key")
+    raise RuntimeError(f"rings are not settled after {MAX_ROUNDS} rounds")
 
 
 def _ring_positions(nodes: DataFrame, keys: DataFrame) -> DataFrame:
@@ -445,8 +449,7 @@ def _ring_positions(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     ranking by pointer doubling counts the steps to the cut.
     """
     keyed = nodes.join(keys, "id")
-    is_start = (F.col("kx") == F.col("key.x")) & (F.col("ky") == F.col("key.y"))
-    starts = keyed.where(is_start).select(F.col("id").alias("nxt"), F.lit(True).alias("to_start"))
+    starts = keyed.where(F.col("id") == F.col("key.id")).select(F.col("id").alias("nxt"), F.lit(True).alias("to_start"))
     end = F.lit(-1).cast("long")
     state = cut_lineage(
         keyed.join(starts, "nxt", "left").select(
@@ -465,6 +468,8 @@ def _ring_positions(nodes: DataFrame, keys: DataFrame) -> DataFrame:
                 (F.col("dist") + F.coalesce(F.col("dist2"), F.lit(0))).alias("dist"),
             )
         )
+    else:
+        raise RuntimeError(f"ring positions are not settled after {MAX_ROUNDS} rounds")
     n = Window.partitionBy("key")
     return state.select(
         "id", "key",

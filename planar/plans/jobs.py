@@ -17,27 +17,28 @@ distributed sort and written by one final task.
 from __future__ import annotations
 
 import argparse
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.functions.geometry import box_from_corners
 from planar.operators import filters, hull, joins, pairs, union
-from planar.session import shared_folder
+from planar.session import cut_lineage, shared_folder
 from planar.sources import lines as line_io
 from planar.sources import tables as t
 from planar.sources import writers
 
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """Default output folder of a job: ``<shared>/planar/outputs/<name>``."""
-    return shared_folder(spark, "outputs", name)
+def output_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job: one for each name and input folder, in the shared folder."""
+    return shared_folder(spark, "outputs", name, hashlib.sha1(source.encode()).hexdigest()[:12])
 
 
 def read_lines_back(spark: SparkSession, path: str) -> DataFrame:
     """A single-part text output as ``line_no, line`` in file order."""
     raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    return raw.select(F.row_number().over(Window.orderBy("_pos")).cast("int").alias("line_no"), "line")
+    return joins.with_position(raw.orderBy("_pos"), "_pos").select((F.col("position") + 1).cast("int").alias("line_no"), "line")
 
 
 def _xy_back(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +70,7 @@ def run_range_query(spark: SparkSession, lines: DataFrame, out: str) -> int:
 
 def range_query_job(spark: SparkSession, folder: str) -> DataFrame:
     """Range query from point and window files; the written ids."""
-    out = output_folder(spark, "range_query_job")
+    out = output_folder(spark, "range_query_job", folder)
     run_range_query(spark, t.load(spark, folder, t.LINES), out)
     return spark.read.text(out).select(F.col("value").alias("id"))
 
@@ -78,7 +79,7 @@ def write_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the point records inside the standard window, written as one text file."""
     from planar.plans.tables import RANGE_WINDOW
 
-    out = output_folder(spark, "write_ids")
+    out = output_folder(spark, "write_ids", folder)
     hits = filters.range_query(t.load(spark, folder, t.POINTS), RANGE_WINDOW).select(
         F.col("point_id").cast("string").alias("id")
     )
@@ -107,7 +108,7 @@ def run_spatial_join(spark: SparkSession, lines: DataFrame, out: str) -> int:
 
 def spatial_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Spatial join of query and target files; the written match lines with their lists."""
-    out = output_folder(spark, "spatial_join_job")
+    out = output_folder(spark, "spatial_join_job", folder)
     run_spatial_join(spark, t.load(spark, folder, t.LINES), out)
     back = spark.read.text(out).select(F.col("value").alias("line"))
     ids = F.split("line", ",")
@@ -122,7 +123,7 @@ def write_match_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Match lists of every usable window id (``NULL`` when none) as one ordered text file."""
     from planar.plans.tables import _shape_matches, _windows
 
-    out = output_folder(spark, "write_match_lists")
+    out = output_folder(spark, "write_match_lists", folder)
     lists = joins.match_lists_with_unmatched(_shape_matches(spark, folder), _windows(spark, folder))
     writers.write_match_lists(lists, out)
     return read_lines_back(spark, out)
@@ -144,14 +145,14 @@ def run_convex_hull(spark: SparkSession, lines: DataFrame, out: str) -> int:
 
 def convex_hull_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hull of the bare point files; the written ring read back as ``seq, x, y``."""
-    out = output_folder(spark, "convex_hull_job")
+    out = output_folder(spark, "convex_hull_job", folder)
     run_convex_hull(spark, t.load(spark, folder, t.LINES), out)
     return _xy_back(spark, out).select((F.col("line_no") - 1).alias("seq"), "x", "y")
 
 
 def write_points(spark: SparkSession, folder: str) -> DataFrame:
     """Closed hull ring of all usable point records as one ``x,y`` text file."""
-    out = output_folder(spark, "write_points")
+    out = output_folder(spark, "write_points", folder)
     ring = hull.closed_ring(hull.convex_hull(t.load(spark, folder, t.POINTS)))
     writers.write_points(ring, out, order_by=["seq"])
     return _xy_back(spark, out)
@@ -159,26 +160,26 @@ def write_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_closest_pair(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write the closest pair of bare points as two ``x,y`` lines; returns the pair."""
-    pair = pairs.closest_pair(_xy_points(lines))
+    pair = cut_lineage(pairs.closest_pair(_xy_points(lines)), "pair")
     writers.write_pair(pair, out)
     return pair
 
 
 def closest_pair_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closest pair of the bare point files, written as two lines."""
-    return run_closest_pair(spark, t.load(spark, folder, t.LINES), output_folder(spark, "closest_pair_job"))
+    return run_closest_pair(spark, t.load(spark, folder, t.LINES), output_folder(spark, "closest_pair_job", folder))
 
 
 def run_farthest_pair(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write the farthest pair of bare points as two ``x,y`` lines; returns the pair."""
-    pair = pairs.farthest_pair(_xy_points(lines))
+    pair = cut_lineage(pairs.farthest_pair(_xy_points(lines)), "pair")
     writers.write_pair(pair, out)
     return pair
 
 
 def farthest_pair_job(spark: SparkSession, folder: str) -> DataFrame:
     """Farthest pair of the bare point files, written as two lines."""
-    return run_farthest_pair(spark, t.load(spark, folder, t.LINES), output_folder(spark, "farthest_pair_job"))
+    return run_farthest_pair(spark, t.load(spark, folder, t.LINES), output_folder(spark, "farthest_pair_job", folder))
 
 
 # ------------------------------------------------------------------- union
@@ -194,7 +195,7 @@ def run_union(spark: SparkSession, lines: DataFrame, out: str) -> int:
 
 def union_job(spark: SparkSession, folder: str) -> DataFrame:
     """Union of the rectangle files; the written corners read back."""
-    out = output_folder(spark, "union_job")
+    out = output_folder(spark, "union_job", folder)
     run_union(spark, t.load(spark, folder, t.LINES), out)
     parts = F.split("value", ",")
     return spark.read.text(out).select(parts[0].cast("double").alias("x"), parts[1].cast("double").alias("y"))
@@ -205,21 +206,21 @@ def union_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected input line with its reason, written to a quarantine table."""
-    out = output_folder(spark, "quarantine_bad_lines")
+    out = output_folder(spark, "quarantine_bad_lines", folder)
     line_io.rejected_lines(t.load(spark, folder, t.LINES)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def quarantine_bad_points(spark: SparkSession, folder: str) -> DataFrame:
     """Point records with a missing or non-finite coordinate, written to their own table."""
-    out = output_folder(spark, "quarantine_bad_points")
+    out = output_folder(spark, "quarantine_bad_points", folder)
     filters.quarantine_points(t.load(spark, folder, t.POINTS)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def quarantine_bad_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Targets, windows and cover rectangles that cannot form a point or box, written to a table."""
-    out = output_folder(spark, "quarantine_bad_boxes")
+    out = output_folder(spark, "quarantine_bad_boxes", folder)
     filters.quarantine_boxes(
         t.load(spark, folder, t.TARGETS), t.load(spark, folder, t.WINDOWS), t.load(spark, folder, t.COVERS)
     ).write.mode("overwrite").parquet(out)
@@ -250,7 +251,7 @@ def run_batch(spark: SparkSession, lines: DataFrame, out_root: str, with_closest
 
 def batch_run(spark: SparkSession, folder: str, with_closest: bool = True) -> DataFrame:
     """The batch run over the ``shape_lines`` table of a folder."""
-    return run_batch(spark, t.load(spark, folder, t.LINES), output_folder(spark, "batch_run"), with_closest)
+    return run_batch(spark, t.load(spark, folder, t.LINES), output_folder(spark, "batch_run", folder), with_closest)
 
 
 def main(argv: list[str] | None = None) -> None:

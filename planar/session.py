@@ -52,6 +52,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return shared_folder(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -21,13 +21,14 @@ one-file glob), run until everything present has been processed
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.functions.geometry import all_finite, normalize_zero
 from planar.operators import filters, grid, hull, pairs, union
-from planar.session import shared_folder
+from planar.session import cut_lineage, path_exists, shared_folder
 from planar.sources import lines as line_io
 from planar.sources import tables as t
 
@@ -158,10 +159,8 @@ def stream_window_counts(spark: SparkSession, folder: str, max_files: int | None
     )
     _drain(q)
     ids = windows.select(F.col("window_id").alias("query_id")).distinct()
-    try:
-        seen = spark.read.parquet(data)
-    except Exception:
-        seen = spark.createDataFrame([], "query_id bigint, points bigint")
+    schema = "query_id bigint, points bigint"
+    seen = spark.read.schema(schema).parquet(data) if path_exists(spark, data) else spark.createDataFrame([], schema)
     return ids.join(seen, "query_id", "left").select(
         "query_id", F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points")
     )
@@ -171,15 +170,16 @@ def stream_window_counts(spark: SparkSession, folder: str, max_files: int | None
 
 
 def _versions(spark: SparkSession, data: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(data)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, v bigint")
+    """All rows of a state table; none before its first batch.  Any failure to read it is an error."""
+    schema = f"{schema}, v bigint"
+    return spark.read.schema(schema).parquet(data) if path_exists(spark, data) else spark.createDataFrame([], schema)
 
 
-def _version(spark: SparkSession, data: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of state version ``batch_id`` (empty when it does not exist)."""
-    return _versions(spark, data, schema).where(F.col("v") == batch_id).drop("v")
+def _write_version(rows: DataFrame, batch_id: int, data: str) -> None:
+    """Add a batch's rows to a state table, in place of those of an earlier try of the same batch."""
+    rows.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("v").parquet(data)
 
 
 def _latest(spark: SparkSession, data: str, schema: str) -> DataFrame:
@@ -198,16 +198,19 @@ def _last_version(spark: SparkSession, data: str, before: int, schema: str) -> D
 HULL_SCHEMA = "seq int, x double, y double"
 
 
-def _run_hull_stream(spark: SparkSession, folder: str, query: str, max_files: int | None = None) -> str:
+def _run_hull_stream(
+    spark: SparkSession, folder: str, query: str, max_files: int | None, after: Callable[[DataFrame, int], None] | None = None
+) -> str:
+    """Keep the hull of all points so far, one version per batch; ``after`` gets each new hull."""
     pts = _usable(table_stream(spark, folder, t.POINTS, max_files)).select("x", "y")
     data, ckpt = state_paths(spark, query, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         previous = _last_version(spark, data, batch_id, HULL_SCHEMA).select("x", "y")
-        merged = hull.convex_hull(batch.select("x", "y").unionByName(previous))
-        merged.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("v").parquet(data)
+        merged = cut_lineage(hull.convex_hull(batch.select("x", "y").unionByName(previous)), "hull")
+        if after:
+            after(merged, batch_id)
+        _write_version(merged, batch_id, data)
 
     q = pts.writeStream.option("checkpointLocation", ckpt).foreachBatch(update).trigger(availableNow=True).start()
     _drain(q)
@@ -221,9 +224,14 @@ def stream_convex_hull(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def stream_farthest_pair(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Farthest pair seen so far: both ends are corners of the running hull."""
-    data = _run_hull_stream(spark, folder, "stream_convex_hull", max_files)
-    return pairs.farthest_pair(_latest(spark, data, HULL_SCHEMA).select("x", "y"))
+    """Farthest pair seen so far, written after each batch: both ends are corners of the running hull."""
+    result = state_paths(spark, "stream_farthest_pair", folder)[0] + "_pair"
+
+    def publish(corners: DataFrame, batch_id: int) -> None:
+        _write_version(pairs.farthest_pair(corners.select("x", "y")), batch_id, result)
+
+    _run_hull_stream(spark, folder, "stream_farthest_pair", max_files, publish)
+    return _latest(spark, result, PAIR_SCHEMA)
 
 
 PAIR_SCHEMA = "x1 double, y1 double, x2 double, y2 double, distance double"
@@ -238,32 +246,32 @@ def closest_update(batch: DataFrame, seen: DataFrame, best: DataFrame | None) ->
     old distance (each such cell holds a bounded number of old points, as
     they are at least that far apart), or by exact location when it is 0.
     """
+    row = best.first() if best is not None else None
+    if row is None:  # at most one point was seen
+        return pairs.closest_pair(batch.select("x", "y").unionByName(seen.select("x", "y")))
     candidates = [pairs.closest_pair(batch)]
-    if best is not None:
-        row = best.first()
-        if row is not None:
-            candidates.append(best)
-            delta = row["distance"]
-            b = batch.select(normalize_zero("x").alias("bx"), normalize_zero("y").alias("by"))
-            s = seen.select(normalize_zero("x").alias("sx"), normalize_zero("y").alias("sy"))
-            if delta == 0:
-                cross = b.join(s, (F.col("bx") == F.col("sx")) & (F.col("by") == F.col("sy")))
-            else:
-                d = F.lit(float(delta))
-                offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-                bc = b.select("bx", "by", F.floor(F.col("bx") / d).alias("cx"), F.floor(F.col("by") / d).alias("cy")).select(
-                    "bx", "by", F.inline(offsets), "cx", "cy"
-                ).select("bx", "by", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
-                sc = s.select("sx", "sy", F.floor(F.col("sx") / d).alias("cx"), F.floor(F.col("sy") / d).alias("cy"))
-                cross = bc.join(sc, ["cx", "cy"])
-            first = (F.col("bx") < F.col("sx")) | ((F.col("bx") == F.col("sx")) & (F.col("by") <= F.col("sy")))
-            cross_pairs = cross.select(
-                F.when(first, F.col("bx")).otherwise(F.col("sx")).alias("x1"),
-                F.when(first, F.col("by")).otherwise(F.col("sy")).alias("y1"),
-                F.when(first, F.col("sx")).otherwise(F.col("bx")).alias("x2"),
-                F.when(first, F.col("sy")).otherwise(F.col("by")).alias("y2"),
-            ).withColumn("distance", F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2))
-            candidates.append(cross_pairs.where(F.col("distance") <= F.lit(float(delta))))
+    candidates.append(best)
+    delta = row["distance"]
+    b = batch.select(normalize_zero("x").alias("bx"), normalize_zero("y").alias("by"))
+    s = seen.select(normalize_zero("x").alias("sx"), normalize_zero("y").alias("sy"))
+    if delta == 0:
+        cross = b.join(s, (F.col("bx") == F.col("sx")) & (F.col("by") == F.col("sy")))
+    else:
+        d = F.lit(float(delta))
+        offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+        bc = b.select("bx", "by", F.floor(F.col("bx") / d).alias("cx"), F.floor(F.col("by") / d).alias("cy")).select(
+            "bx", "by", F.inline(offsets), "cx", "cy"
+        ).select("bx", "by", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+        sc = s.select("sx", "sy", F.floor(F.col("sx") / d).alias("cx"), F.floor(F.col("sy") / d).alias("cy"))
+        cross = bc.join(sc, ["cx", "cy"])
+    first = (F.col("bx") < F.col("sx")) | ((F.col("bx") == F.col("sx")) & (F.col("by") <= F.col("sy")))
+    cross_pairs = cross.select(
+        F.when(first, F.col("bx")).otherwise(F.col("sx")).alias("x1"),
+        F.when(first, F.col("by")).otherwise(F.col("sy")).alias("y1"),
+        F.when(first, F.col("sx")).otherwise(F.col("bx")).alias("x2"),
+        F.when(first, F.col("sy")).otherwise(F.col("by")).alias("y2"),
+    ).withColumn("distance", F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2))
+    candidates.append(cross_pairs.where(F.col("distance") <= F.lit(float(delta) * (1 + 1e-12))))
     pool = candidates[0]
     for c in candidates[1:]:
         pool = pool.unionByName(c)
@@ -279,13 +287,8 @@ def stream_closest_pair(spark: SparkSession, folder: str, max_files: int | None
     def update(batch: DataFrame, batch_id: int) -> None:
         seen = _versions(spark, seen_path, "x double, y double").where(F.col("v") < batch_id).drop("v")
         previous = _last_version(spark, data, batch_id, PAIR_SCHEMA)
-        best = closest_update(batch, seen, previous)
-        best.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("v").parquet(data)
-        batch.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("v").parquet(seen_path)
+        _write_version(closest_update(batch, seen, previous), batch_id, data)
+        _write_version(batch, batch_id, seen_path)
 
     q = pts.writeStream.option("checkpointLocation", ckpt).foreachBatch(update).trigger(availableNow=True).start()
     _drain(q)
@@ -317,12 +320,11 @@ def stream_union_vertices(spark: SparkSession, folder: str, max_files: int | Non
         fresh = union.tile_weights(work)
         kept = _last_version(spark, weights_path, batch_id, weight_schema).join(touched, ["tx", "ty"], "left_anti")
         weights = kept.unionByName(fresh)
-        for frame, path in ((new_pieces, pieces_path), (weights, weights_path)):
-            frame.withColumn("v", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("v").parquet(path)
+        weights = cut_lineage(weights, "weights")
+        corners = weights.groupBy("x", "y").agg(F.sum("c").alias("c")).where(F.col("c") != 0).select("x", "y")
+        for frame, path in ((corners, data), (new_pieces, pieces_path), (weights, weights_path)):
+            _write_version(frame, batch_id, path)
 
     q = boxes.writeStream.option("checkpointLocation", ckpt).foreachBatch(update).trigger(availableNow=True).start()
     _drain(q)
-    weights = _latest(spark, weights_path, weight_schema)
-    return weights.groupBy("x", "y").agg(F.sum("c").alias("c")).where(F.col("c") != 0).select("x", "y")
+    return _latest(spark, data, CORNER_SCHEMA)

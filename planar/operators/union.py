@@ -18,8 +18,8 @@ The union is described exactly, without polygon clipping:
    vertical line it is ``f(right) - f(left)``.  This gives the perimeter, the
    direction of every boundary edge (covered side on the right) and whether a
    corner is convex or reflex.
-4. **Polygons** are connected components of boxes linked by a shared edge of
-   positive length or an overlap (min-label propagation with shortcutting).
+4. **Polygons** are connected components of the disjoint boxes, linked where
+   they share an edge of positive length.
 5. **Rings** link boundary edges head to tail; at a pinch the ring turns
    around the covered quadrant when the two covered quadrants belong to
    different polygons, otherwise around the empty one.  Rings are numbered
@@ -31,6 +31,8 @@ Every step is a Spark join, aggregation or window on bounded partitions
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,10 @@ from planar.operators.components import connected_components
 from planar.session import cut_lineage
 
 DEFAULT_TILE = 256.0
+
+#: Tiles that follow the boxes: their least width, and how many box centres make one split.
+SMALLEST_TILE, CROWDED = 1.0, 100
+
 MAX_ROUNDS = 64
 
 
@@ -67,10 +73,12 @@ def tile_pieces(boxes: DataFrame, group_cols: list[str] | None = None, tile: flo
     ).where((F.col("px1") > F.col("px0")) & (F.col("py1") > F.col("py0")))
 
 
-def tile_disjoint(pieces: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Per tile, interior-disjoint boxes ``group..., tx, ty, x0, y0, x1, y1`` covering its pieces."""
-    g = _keys(group_cols)
-    tk = [*g, "tx", "ty"]
+def tile_slabs(pieces: DataFrame, tk: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut each tile at its pieces' x values.
+
+    Returns the pieces' y ranges in every slab they span, ``tile..., r, py0, py1``, and
+    the slabs, ``tile..., r, x, xn``.
+    """
     xs = pieces.select(*tk, F.col("px0").alias("x")).unionByName(pieces.select(*tk, F.col("px1").alias("x"))).distinct()
     w = Window.partitionBy(*tk).orderBy("x")
     slabs = xs.select(*tk, "x", F.row_number().over(w).alias("r"), F.lead("x").over(w).alias("xn"))
@@ -80,6 +88,14 @@ def tile_disjoint(pieces: DataFrame, group_cols: list[str] | None = None) -> Dat
         .join(ranks.withColumnRenamed("x", "px1").withColumnRenamed("r", "r1"), [*tk, "px1"])
         .select(*tk, "py0", "py1", F.explode(F.sequence(F.col("r0"), F.col("r1") - 1)).alias("r"))
     )
+    return spread, slabs
+
+
+def tile_disjoint(pieces: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Per tile, interior-disjoint boxes ``group..., tx, ty, x0, y0, x1, y1`` covering its pieces."""
+    g = _keys(group_cols)
+    tk = [*g, "tx", "ty"]
+    spread, slabs = tile_slabs(pieces, tk)
     w2 = Window.partitionBy(*tk, "r").orderBy("py0", "py1")
     prev = F.max("py1").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     runs = spread.withColumn("start", F.when(prev.isNull() | (F.col("py0") > prev), 1).otherwise(0)).withColumn(
@@ -91,13 +107,62 @@ def tile_disjoint(pieces: DataFrame, group_cols: list[str] | None = None) -> Dat
     )
 
 
-def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+def adaptive_pieces(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """``tile_pieces`` with tiles that follow the boxes: large where they are few, small where they crowd.
+
+    Starts from tiles wider than any box's place and splits those with more than
+    ``CROWDED`` box centres into 16, level by level.  So a wide box makes no more pieces
+    than there are crowded places under it.  ``tx`` and ``ty`` name the tile and its level.
+    """
+    g = _keys(group_cols)
+    pos = boxes.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
+    reach = pos.agg(F.max(F.greatest(*(F.abs(c) for c in ("xmin", "ymin", "xmax", "ymax"))))).first()[0] or 1.0
+    top = max(1, math.ceil(math.log(reach / SMALLEST_TILE, 4)) + 1)
+    sizes = [SMALLEST_TILE * 4.0**level for level in range(top, -1, -1)]
+    centre = lambda a, b, size: F.floor((F.col(a) / 2 + F.col(b) / 2) / size)
+    crowded = cut_lineage(
+        pos.select(*g, F.inline(F.array(*(
+            F.struct(F.lit(size).alias("size"), centre("xmin", "xmax", size).alias("tx"), centre("ymin", "ymax", size).alias("ty"))
+            for size in sizes[:-1]
+        )))).groupBy(*g, "size", "tx", "ty").count().where(F.col("count") > CROWDED).drop("count"),
+        "crowded",
+    )
+    over = lambda low, high, size: F.explode(F.sequence(F.floor(F.col(low) / size), F.ceil(F.col(high) / size) - 1))
+    pieces = pos.select(*g, F.col("xmin").alias("px0"), F.col("ymin").alias("py0"), F.col("xmax").alias("px1"), F.col("ymax").alias("py1"))
+    pieces = pieces.withColumn("tx", over("px0", "px1", sizes[0])).withColumn("ty", over("py0", "py1", sizes[0])).withColumn("size", F.lit(sizes[0]))
+    present = {row["size"] for row in crowded.select("size").distinct().collect()}
+    for size, smaller in zip(sizes, sizes[1:]):
+        if size not in present:
+            break  # nothing below is crowded either
+        full = crowded.where(F.col("size") == size).withColumn("full", F.lit(True))
+        pieces = _clipped(pieces).join(full, [*g, "size", "tx", "ty"], "left")
+        split = lambda axis: F.explode(F.when(
+            F.col("full"), F.sequence(F.floor(F.col(f"p{axis}0") / smaller), F.ceil(F.col(f"p{axis}1") / smaller) - 1)
+        ).otherwise(F.array(f"t{axis}")))
+        pieces = pieces.withColumn("tx", split("x")).withColumn("ty", split("y")).withColumn(
+            "size", F.when(F.col("full"), smaller).otherwise(F.col("size"))
+        ).drop("full")
+    level = F.round(F.log(4.0, F.col("size") / SMALLEST_TILE)).cast("long")
+    return _clipped(pieces).select(*g, (F.col("tx") * 64 + level).alias("tx"), (F.col("ty") * 64 + level).alias("ty"), "px0", "py0", "px1", "py1")
+
+
+def _clipped(pieces: DataFrame) -> DataFrame:
+    """The parts of ``px0, py0, px1, py1`` within their tiles ``tx, ty`` of ``size``."""
+    for axis in "xy":
+        tile, size = F.col(f"t{axis}"), F.col("size")
+        pieces = pieces.withColumns({
+            f"p{axis}0": F.greatest(F.col(f"p{axis}0"), tile * size), f"p{axis}1": F.least(F.col(f"p{axis}1"), (tile + 1) * size)
+        })
+    return pieces
+
+
+def disjoint_boxes(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Interior-disjoint boxes ``group..., x0, y0, x1, y1`` covering the union of positive-area boxes.
 
     Tiles bound the work: a box is spread only over the slabs of the tiles
     it touches, and every window partition (tile, slab) stays small.
     """
-    pieces = cut_lineage(tile_pieces(boxes, group_cols, tile), "pieces")
+    pieces = cut_lineage(adaptive_pieces(boxes, group_cols), "pieces")
     return tile_disjoint(pieces, group_cols).drop("tx", "ty")
 
 
@@ -164,19 +229,15 @@ def _convex():
 # -------------------------------------------------------------- components
 
 
-def box_nodes(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Distinct positive-area boxes with a node key ordered by (ymin, xmin)."""
-    g = _keys(group_cols)
-    pos = boxes.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
-    return pos.select(*g, "xmin", "ymin", "xmax", "ymax").distinct().withColumn(
-        "node", F.struct(*[F.col(c) for c in g], "ymin", "xmin", "ymax", "xmax")
-    )
-
+def region_labels(disjoint: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Disjoint boxes as ``group..., xmin, ymin, xmax, ymax`` with the least corner of their polygon, ``shell_x, shell_y``.
 
-def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Distinct positive-area boxes with ``shell_x, shell_y``: the least corner of their polygon."""
+    Only neighbours are linked, so boxes piled on one another cost no more than what they cover.
+    """
     g = _keys(group_cols)
-    nodes = cut_lineage(box_nodes(boxes, g))
+    boxes = disjoint.select(*g, F.col("x0").alias("xmin"), F.col("y0").alias("ymin"), F.col("x1").alias("xmax"), F.col("y1").alias("ymax"))
+    # Written with their numbers, which would change if they were computed again.
+    nodes = cut_lineage(boxes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     def linked(a, b):
         w = F.least(a[2], b[2]) - F.greatest(a[0], b[0])
@@ -184,37 +245,23 @@ def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> D
         return ((w > 0) | (h > 0)) & (F.col("l_node") < F.col("r_node"))
 
     pairs = grid.meeting_pairs(nodes, nodes, linked, keys=g)
-    # Propagate on long ids: rank order equals node order, so the least id
-    # of a component is its least node.  Ranks come from a sort of the
-    # materialised nodes, so they are stable under recomputation.
-    ranked = cut_lineage(_rank_nodes(nodes.select("node")), "ranked")
-    ids = ranked.select(F.col("node").alias("l_node"), F.col("nid").alias("a"))
-    edges = pairs.select("l_node", "r_node").join(ids, "l_node").join(
-        ids.select(F.col("l_node").alias("r_node"), F.col("a").alias("b")), "r_node"
-    ).select("a", "b")
-    linked_ids = connected_components(edges)
-    labels = ranked.select(F.col("nid").alias("node")).join(linked_ids, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label")
-    )
-    roots = ranked.select(F.col("nid").alias("label"), F.col("node").alias("root"))
-    named = ranked.select("node", F.col("nid")).join(labels.withColumnRenamed("node", "nid"), "nid").join(roots, "label")
-    return nodes.join(named.select("node", "root"), "node").select(
-        *g, "xmin", "ymin", "xmax", "ymax", "node",
-        F.col("root.xmin").alias("shell_x"), F.col("root.ymin").alias("shell_y"),
+    labels = connected_components(pairs.select(F.col("l_node").alias("a"), F.col("r_node").alias("b")))
+    named = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    shells = named.groupBy("label").agg(F.min(F.struct("ymin", "xmin")).alias("shell"))
+    return named.join(shells, "label").select(
+        *g, "xmin", "ymin", "xmax", "ymax", F.col("shell.xmin").alias("shell_x"), F.col("shell.ymin").alias("shell_y")
     )
 
 
-def _rank_nodes(nodes: DataFrame) -> DataFrame:
-    """Dense long ids in node order, numbered per partition of a range sort (no single-task window)."""
-    ordered = cut_lineage(nodes.orderBy("node").withColumn("_part", F.spark_partition_id()), "sorted")
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    )
-    local = Window.partitionBy("_part").orderBy("node")
-    return ordered.withColumn("_i", F.row_number().over(local)).join(F.broadcast(offsets), "_part").select(
-        "node", (F.col("_off") + F.col("_i")).cast("long").alias("nid")
-    )
+def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Distinct positive-area boxes with ``shell_x, shell_y``: the least corner of their polygon."""
+    g = _keys(group_cols)
+    labelled = cut_lineage(region_labels(disjoint_boxes(boxes, g), g), "polygons")
+    own = boxes.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin"))).select(*g, "xmin", "ymin", "xmax", "ymax").distinct()
+    # A box belongs to the polygon that holds what lies above and right of its lower left corner.
+    corners = own.select(*g, F.col("xmin").alias("x"), F.col("ymin").alias("y"), F.lit("NE").alias("quad")).distinct()
+    shells = quadrant_labels(corners, labelled, g).drop("quad").withColumnsRenamed({"x": "xmin", "y": "ymin"})
+    return own.join(shells, [*g, "xmin", "ymin"])
 
 
 def quadrant_labels(points: DataFrame, labelled: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
@@ -269,14 +316,14 @@ def classified_pinches(corners: DataFrame, labelled: DataFrame, group_cols: list
 # ------------------------------------------------------------------ results
 
 
-def union_vertices(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+def union_vertices(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Corners of the union: points where 1 or 3 quadrants, or 2 diagonal ones, are covered."""
     g = _keys(group_cols)
-    return corner_weights(disjoint_boxes(boxes, g, tile), g).select(*g, "x", "y")
+    return corner_weights(disjoint_boxes(boxes, g), g).select(*g, "x", "y")
 
 
 def union_measures(
-    boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE, all_groups: DataFrame | None = None
+    boxes: DataFrame, group_cols: list[str] | None = None, all_groups: DataFrame | None = None
 ) -> DataFrame:
     """Polygons, holes, corners, area and perimeter of the union (per group).
 
@@ -286,7 +333,7 @@ def union_measures(
     inside one polygon -2.
     """
     g = _keys(group_cols)
-    dis = cut_lineage(disjoint_boxes(boxes, g, tile))
+    dis = cut_lineage(disjoint_boxes(boxes, g))
     area = dis.groupBy(*g).agg(F.sum((F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0"))).alias("area")) if g else dis.agg(
         F.sum((F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0"))).alias("area")
     )
@@ -310,7 +357,7 @@ def union_measures(
     ]
     stats = per_corner.groupBy(*g).agg(*stats_aggs) if g else per_corner.agg(*stats_aggs)
 
-    labelled = cut_lineage(component_labels(boxes, g))
+    labelled = cut_lineage(region_labels(dis, g), "polygons")
     polys_aggs = [F.countDistinct("shell_x", "shell_y").alias("polygons")]
     polys = labelled.groupBy(*g).agg(*polys_aggs) if g else labelled.agg(*polys_aggs)
     pinch = classified_pinches(corners, labelled, g)
@@ -341,10 +388,10 @@ def union_measures(
     )
 
 
-def union_area(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+def union_area(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Area of the union per group (overlaps counted once)."""
     g = _keys(group_cols)
-    dis = disjoint_boxes(boxes, g, tile)
+    dis = disjoint_boxes(boxes, g)
     a = F.sum((F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0"))).alias("area")
     return dis.groupBy(*g).agg(a) if g else dis.agg(a)
 
@@ -478,7 +525,7 @@ def _ring_positions(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def union_rings(boxes: DataFrame, group_cols: list[str] | None = None, tile: float = DEFAULT_TILE) -> DataFrame:
+def union_rings(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Ring corners of the union's polygons.
 
     One row per corner: ``group..., shell_x, shell_y, ring_x, ring_y, is_hole,
@@ -486,10 +533,10 @@ def union_rings(boxes: DataFrame, group_cols: list[str] | None = None, tile: flo
     each from its lowest, then leftmost corner; ``(ex, ey)`` is the next corner.
     """
     g = _keys(group_cols)
-    dis = cut_lineage(disjoint_boxes(boxes, g, tile))
+    dis = cut_lineage(disjoint_boxes(boxes, g))
     corners = cut_lineage(corner_weights(dis, g))
     sums = line_sums(corners, g)
-    labelled = cut_lineage(component_labels(boxes, g))
+    labelled = cut_lineage(region_labels(dis, g), "polygons")
     pinches = classified_pinches(corners, labelled, g)
     edges = boundary_edges(sums, g)
     nodes = cut_lineage(_successors(edges, pinches, g))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,16 +255,61 @@ def batch_run(spark: SparkSession, folder: str, with_closest: bool = True) -> Da
     return run_batch(spark, t.load(spark, folder, t.LINES), output_folder(spark, "batch_run", folder), with_closest)
 
 
+# -------------------------------------------------------- jobs on text files
+
+#: Each job by name: it reads input lines and writes one output folder.
+JOBS = {
+    "closest_pair_job": run_closest_pair,
+    "farthest_pair_job": run_farthest_pair,
+    "convex_hull_job": run_convex_hull,
+    "union_job": run_union,
+    "range_query_job": run_range_query,
+    "spatial_join_job": run_spatial_join,
+}
+
+#: Jobs that write ids or lists, where the others write ``x,y`` lines; and those whose line order is free.
+TEXT_JOBS, UNORDERED_JOBS = {"range_query_job", "spatial_join_job"}, {"union_job", "range_query_job"}
+
+
+def run_text_files(spark: SparkSession, source: str, out_root: str, names: list[str] | None = None) -> None:
+    """Run jobs by name on a folder of text files; each replaces its own folder under ``out_root``."""
+    lines = line_io.read_text_lines(spark, source, root=source).persist()
+    for name in names or JOBS:
+        JOBS[name](spark, lines, f"{out_root}/{name}")
+    lines.unpersist()
+
+
+def written_lines(spark: SparkSession, out_root: str) -> DataFrame:
+    """What the jobs wrote: ``job, line_no, text, x, y``, with numbers where a job writes coordinates."""
+    parts = []
+    for name in JOBS:
+        if name in UNORDERED_JOBS:
+            lines = spark.read.text(f"{out_root}/{name}").select(F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+        else:
+            lines = read_lines_back(spark, f"{out_root}/{name}")
+        fields = F.split("line", ",")
+        is_text = F.lit(name in TEXT_JOBS)
+        parts.append(lines.select(
+            F.lit(name).alias("job"), "line_no", F.when(is_text, F.col("line")).alias("text"),
+            *(F.when(~is_text, F.try_element_at(fields, F.lit(i)).try_cast("double")).alias(axis) for i, axis in ((1, "x"), (2, "y"))),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def main(argv: list[str] | None = None) -> None:
-    """``python -m planar.plans.jobs INPUT OUTPUT [--with-closest]`` over raw text files."""
+    """``python -m planar.plans.jobs INPUT OUTPUT [--with-closest] [--job NAME ...]`` over raw text files."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("input", help="folder holding targets/, queries/, points/, xy/, rects/, window/")
-    parser.add_argument("output", help="folder receiving closest/, union/, range/, farthest/")
-    parser.add_argument("--with-closest", action="store_true")
+    parser.add_argument("output", help="folder receiving an output folder per job")
+    parser.add_argument("--with-closest", action="store_true", help="start the batch run with the closest pair")
+    parser.add_argument("--job", action="append", choices=JOBS, help="run these jobs instead of the batch run")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("planar-batch").getOrCreate()
-    lines = line_io.read_text_lines(spark, args.input, root=args.input)
-    run_batch(spark, lines, args.output, args.with_closest).show()
+    if args.job:
+        run_text_files(spark, args.input, args.output, args.job)
+    else:
+        lines = line_io.read_text_lines(spark, args.input, root=args.input)
+        run_batch(spark, lines, args.output, args.with_closest).show()
 
 
 if __name__ == "__main__":

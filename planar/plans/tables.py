@@ -49,18 +49,6 @@ def rect_rings(spark: SparkSession, folder: str) -> DataFrame:
     return filters.rect_rings(t.load(spark, folder, t.COVERS))
 
 
-def quarantine_bad_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Point records with a missing or non-finite coordinate, with the reason."""
-    return filters.quarantine_points(_points(spark, folder))
-
-
-def quarantine_bad_boxes(spark: SparkSession, folder: str) -> DataFrame:
-    """Targets, windows and cover rectangles that cannot form a point or box."""
-    return filters.quarantine_boxes(
-        t.load(spark, folder, t.TARGETS), t.load(spark, folder, t.WINDOWS), t.load(spark, folder, t.COVERS)
-    )
-
-
 # ------------------------------------------------------------------ joins
 
 
@@ -349,6 +337,32 @@ def approx_union_area(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def union_overlap_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map sheet, the area that two or more rectangles cover, such as buildings on parcels."""
+    from planar.operators import coverage
+
+    covers = t.load(spark, folder, t.COVERS)
+    area = coverage.overlap_area(_union_boxes(spark, folder), ["sheet"], "rect_id")
+    return covers.select("sheet").distinct().join(area, "sheet", "left").fillna(0.0, ["overlap_area"])
+
+
+def window_cover_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet window id, the fraction of its area that the map's rectangles cover."""
+    from planar.operators import coverage
+
+    windows = t.window_boxes(t.load(spark, folder, t.SHEET_WINDOWS))
+    found = coverage.cover_fraction(windows, _union_boxes(spark, folder), "window_id")
+    return found.withColumnRenamed("window_id", "query_id")
+
+
+def points_per_polygon(spark: SparkSession, folder: str) -> DataFrame:
+    """Point records in or on each polygon that the cover rectangles form together."""
+    from planar.operators import coverage
+
+    points = t.usable_points(t.load(spark, folder, t.SHEET_POINTS), "x", "y")
+    return coverage.points_per_polygon(points, _union_boxes(spark, folder))
+
+
 def union_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each positive-area cover rectangle with the start corner of the polygon it belongs to."""
     from planar.operators import union

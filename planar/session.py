@@ -1,16 +1,19 @@
 """Session helpers: shared work folders and checkpoints.
 
 Iterative operators (connected components, grid refinement) cut their lineage
-with reliable ``DataFrame.checkpoint()`` into the folder the cluster names in
-``spark.checkpoint.dir``.  Output folders of the file jobs default to a
+by writing tables to the folder the cluster names in ``spark.checkpoint.dir``;
+these go when the process ends.  Output folders of the file jobs default to a
 sub-folder of the same shared location.
 """
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,9 +50,28 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "planar", *parts])
 
 
+#: Parent of this process's scratch tables in each shared folder, none of which a later process reads.
+_RUN = uuid.uuid4().hex
+_SCRATCH: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared folder for one run's scratch table."""
-    return shared_folder(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    """A new, unique path under the shared folder for one scratch table.
+
+    It lasts as long as this process, since any DataFrame of the session may still read it.
+    """
+    run = shared_folder(spark, "scratch", _RUN)
+    if run not in _SCRATCH:
+        _SCRATCH.add(run)
+        atexit.register(_remove, spark._jvm, spark._jsc.hadoopConfiguration(), run)
+    return f"{run}/{name}-{uuid.uuid4().hex}"
+
+
+def _remove(jvm, configuration, folder: str) -> None:
+    """Delete a scratch folder, unless Spark's process has gone before this one."""
+    with contextlib.suppress(Py4JError, OSError):
+        place = jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(configuration).delete(place, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

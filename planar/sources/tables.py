@@ -17,6 +17,8 @@ TARGETS = "target_shapes"
 WINDOWS = "query_windows"
 COVERS = "cover_rects"
 LINES = "shape_lines"
+SHEET_POINTS = "sheet_points"
+SHEET_WINDOWS = "sheet_windows"
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:

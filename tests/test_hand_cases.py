@@ -175,16 +175,18 @@ UNION_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(UNION_CASES))
-@pytest.mark.parametrize("tile", [1.0, 256.0])
-def test_union_measures_hand_cases(spark, name, tile):
+@pytest.mark.parametrize("crowded", [0, 100])
+def test_union_measures_hand_cases(spark, monkeypatch, name, crowded):
+    monkeypatch.setattr(union, "CROWDED", crowded)  # 0: tiles split wherever there is a box
     rects, (polys, holes, corners, area) = UNION_CASES[name]
-    r = union.union_measures(boxes_df(spark, rects), tile=tile).collect()[0]
+    r = union.union_measures(boxes_df(spark, rects)).collect()[0]
     assert (r.polygons, r.holes, r.corners, r.area) == (polys, holes, corners, area)
-    assert union.union_vertices(boxes_df(spark, rects), tile=tile).count() == corners
+    assert union.union_vertices(boxes_df(spark, rects)).count() == corners
 
 
-def test_union_rings_frame(spark):
-    rings = union.union_rings(boxes_df(spark, UNION_CASES["frame"][0]), tile=2.0)
+def test_union_rings_frame(spark, monkeypatch):
+    monkeypatch.setattr(union, "CROWDED", 0)
+    rings = union.union_rings(boxes_df(spark, UNION_CASES["frame"][0]))
     got = {}
     for r in rings.orderBy("seq").collect():
         got.setdefault((r.ring_x, r.ring_y, r.is_hole, r.shell_x, r.shell_y), []).append((r.x, r.y))
@@ -194,8 +196,9 @@ def test_union_rings_frame(spark):
     }
 
 
-def test_union_rings_split_at_pinch(spark):
-    rings = union.union_rings(boxes_df(spark, UNION_CASES["hole touching its shell"][0]), tile=2.0)
+def test_union_rings_split_at_pinch(spark, monkeypatch):
+    monkeypatch.setattr(union, "CROWDED", 0)
+    rings = union.union_rings(boxes_df(spark, UNION_CASES["hole touching its shell"][0]))
     shells = rings.where(~F.col("is_hole")).select("ring_x", "ring_y").distinct().count()
     holes = rings.where("is_hole").orderBy("seq").collect()
     assert shells == 1

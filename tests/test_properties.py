@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from unittest.mock import patch
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -97,12 +98,14 @@ def components(cells):
 
 
 @SETTINGS
-@given(st.lists(rect, min_size=1, max_size=10), st.sampled_from([1.0, 2.0, 256.0]))
-def test_union_matches_raster(spark, rects, tile):
+@given(st.lists(rect, min_size=1, max_size=10), st.sampled_from([0, 2, 100]))
+def test_union_matches_raster(spark, rects, crowded):
     cells = raster(rects)
     schema = "xmin double, ymin double, xmax double, ymax double"
     df = spark.createDataFrame([tuple(map(float, r)) for r in rects], schema)
-    m = union.union_measures(df, tile=tile).collect()[0]
+    with patch.object(union, "CROWDED", crowded):  # 0: tiles split wherever there is a box
+        m = union.union_measures(df).collect()[0]
+        got = {(r.x, r.y) for r in union.union_vertices(df).collect()}
     assert m.area == len(cells)
     perimeter = sum(
         1 for (i, j) in cells for n in ((i + 1, j), (i - 1, j), (i, j + 1), (i, j - 1)) if n not in cells
@@ -115,5 +118,4 @@ def test_union_matches_raster(spark, rects, tile):
         k = sum(q)
         if k in (1, 3) or (k == 2 and q[0] == q[3]):
             corners.add((float(i), float(j)))
-    got = {(r.x, r.y) for r in union.union_vertices(df, tile=tile).collect()}
     assert got == corners and m.corners == len(corners)

@@ -19,6 +19,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,45 +45,52 @@ class MarkovModel:
     moves: np.ndarray
     symbols: np.ndarray
 
-    def forward(self, symbols: np.ndarray, lengths: np.ndarray, states: np.ndarray | None = None) -> np.ndarray:
-        """Chance of every symbol after those before it, for sequences in a row.
-
-        Fills ``states`` with the states' chances at each symbol if it is given.
-        """
-        order = np.argsort(-lengths, kind="stable")
-        starts, scale = (np.cumsum(lengths) - lengths)[order], np.empty(len(symbols))
-        for step, n in enumerate(running(lengths)):
-            at = starts[:n] + step
-            now = (now[:n] @ self.moves if step else self.first) * self.symbols[symbols[at]]
-            scale[at] = total = now.sum(1)
-            now = now / total[:, None]
-            if states is not None:
-                states[at] = now
-        return scale
+    def forward(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Chance of every symbol after those before it, for sequences in a row."""
+        places, counts = by_step(lengths)
+        chances = np.empty(len(symbols))
+        chances[places] = self.recursion(symbols[places], counts)[2]
+        return chances
+
+    def recursion(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For symbols by step: their chance in each state, the states' chances there, and the symbols' own."""
+        emitted = np.ascontiguousarray(self.symbols[symbols].T)  # a row per state
+        states, chances, end = np.empty_like(emitted), np.empty(len(symbols)), 0
+        for n in counts.tolist():
+            start, end = end, end + n
+            now = (self.moves.T @ now[:, :n] if start else self.first[:, None]) * emitted[:, start:end]
+            chances[start:end] = total = now.sum(0)
+            now /= total
+            states[:, start:end] = now
+        return emitted, states, chances
 
     def expected(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected counts of first states, moves, and symbols by state, over sequences in a row."""
-        ahead = np.empty((len(symbols), len(self.first)))
-        scale = self.forward(symbols, lengths, ahead)
-        order = np.argsort(-lengths, kind="stable")
-        ends, behind = (np.cumsum(lengths) - 1)[order], np.ones_like(ahead)
-        for step, n in enumerate(running(lengths)):
-            if step:
-                after = ends[:n] - step + 1
-                behind[after - 1] = (self.symbols[symbols[after]] * behind[after] / scale[after, None]) @ self.moves.T
-        starts = np.cumsum(lengths) - lengths
-        later = np.ones(len(symbols), bool)
-        later[starts] = False
-        later = np.flatnonzero(later)
-        into = self.symbols[symbols[later]] * behind[later] / scale[later, None]
-        share = ahead * behind
-        by_symbol = np.column_stack([np.bincount(symbols, s, len(self.symbols)) for s in share.T])
-        return share[starts].sum(0), ahead[later - 1].T @ into * self.moves, by_symbol
-
-
-def running(lengths: np.ndarray) -> list[int]:
-    """How many sequences are longer than 0, 1, 2 ... steps."""
-    return np.cumsum(np.bincount(lengths)[::-1])[::-1][1:].tolist()
+        places, counts = by_step(lengths)
+        symbols = symbols[places]
+        into, ahead, chances = self.recursion(symbols, counts)
+        into /= chances
+        behind, end = np.ones_like(ahead), len(symbols)
+        for earlier, n in zip(counts[-2::-1].tolist(), counts[:0:-1].tolist()):
+            start = end - n
+            into[:, start:end] *= behind[:, start:end]
+            behind[:, start - earlier : end - earlier] = self.moves @ into[:, start:end]
+            end = start
+        later = np.arange(end, len(symbols))
+        before = ahead[:, later - np.repeat(counts[:-1], counts[1:])]
+        ahead *= behind
+        by_symbol = np.column_stack([np.bincount(symbols, s, len(self.symbols)) for s in ahead])
+        return ahead[:, :end].sum(1), before @ into[:, end:].T * self.moves, by_symbol
+
+
+def by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all first symbols, then all second ones and so on, and how many each step has.
+
+    Longer sequences come first, so those that go on are always the first of a step.
+    """
+    counts = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+    starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
+    return np.concatenate([starts[:n] + step for step, n in enumerate(counts.tolist())]), counts
 
 
 def portions(lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -107,10 +115,9 @@ class Vocabulary:
         known = self.counts[: self.symbols]
         return self.tokens - int(known.sum()) + self.distinct - len(known) + 1
 
-    def encode(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+    def encode(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words; -1 for those that are not here."""
-        get, none = self.numbers.get, repeat(-1)
-        return [np.fromiter(map(get, words, none), "i8", len(words)) for words in texts]
+        return np.fromiter(map(self.numbers.get, words, repeat(-1)), "i4", len(words))
 
     def symbols_of(self, numbers: np.ndarray) -> np.ndarray:
         """Symbols of the model, of which the last stands for all other words."""
@@ -139,15 +146,29 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, states: int, rounds: int) ->
     stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = MarkovModel(np.full(states, 1 / states), stay, start / start.sum(0))
     names = [f"s{i}" for i in range(states)]
+    spark = texts.sparkSession
+    words = spark.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = words.value
+        for batch in batches:
+            numbers = [vocabulary.encode(tokens(text.as_py())) for text in batch.column("text")]
+            ends = np.concatenate([[0], np.cumsum([len(n) for n in numbers])]).astype("i4")
+            flat = vocabulary.symbols_of(np.concatenate(numbers)) if numbers else np.empty(0)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype("i4")))], ["symbols"])
+
+    # Each round reads symbols, not texts.
+    encoded = cut_lineage(texts.select("text").mapInArrow(encode, "symbols array<int>"), "symbols")
     for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+        shared = spark.sparkContext.broadcast(model)
 
-        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-            vocabulary, model = shared.value
+        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = shared.value
             totals = np.zeros((size + states + 1, states))  # symbols, then moves, then first states
             for batch in batches:
-                encoded = vocabulary.encode([tokens(t) for t in batch.column("text").to_pylist()])
-                parts = [vocabulary.symbols_of(e[i : i + SEQUENCE]) for e in encoded for i in range(0, len(e), SEQUENCE)]
+                column = batch.column("symbols")
+                flat, ends = column.flatten().to_numpy(), np.cumsum(pc.list_value_length(column).to_numpy())
+                parts = [t[i : i + SEQUENCE] for t in np.split(flat, ends[:-1]) for i in range(0, len(t), SEQUENCE)]
                 lengths = np.fromiter(map(len, parts), "i8", len(parts))
                 for chosen in portions(lengths):
                     first, moves, symbols = model.expected(np.concatenate([parts[i] for i in chosen]), lengths[chosen])
@@ -155,7 +176,7 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, states: int, rounds: int) ->
             row = np.flatnonzero(totals.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(row), *map(pa.array, totals[row].T.copy())], ["row", *names])
 
-        sums = texts.select("text").mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names))
+        sums = encoded.mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names))
         totals = np.full((size + states + 1, states), 0.01)
         for row, *values in sums.groupBy("row").agg(*(F.sum(n) for n in names)).collect():  # a row per symbol
             totals[row] += values
@@ -173,14 +194,22 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (each token on its own, by its count plus
     one) and ``score`` (the model's), both as decimal logarithms.  A null text is an empty
     one: its end alone.  ``symbols`` words have chances of their own in each state, and the
-    counts of ``sent`` words are sent to all tasks.
+    counts of at most ``sent`` words are sent to all tasks.
     """
     spark = texts.sparkSession
     ship_package(spark)
     training = training.select(F.encode("text", "UTF-8").alias("text"))
     counts = cut_lineage(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(sent).collect()
+    # As many of the most frequent words as ``sent`` allows, by tenths of the counts' logarithms.
+    step = F.floor(F.log("count") * 10)
+    least, room = 0, sent
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        least, room = row["step"], room - row["n"]
+        if room < 0:
+            least += 1
+            break
+    top = counts.where(step >= least).collect()
     top.sort(key=lambda row: (-row["count"], bytes(row["word"])))
     vocabulary = Vocabulary(
         {bytes(row["word"]): i for i, row in enumerate(top)},
@@ -192,21 +221,25 @@ def score_texts(
     @F.pandas_udf("n_tokens long, n_known long, log_counts double, log_symbols double, n_others long, rare array<binary>")
     def score(column: pd.Series) -> pd.DataFrame:
         vocabulary, model = shared.value
-        words = [tokens(text) for text in column]
-        encoded = vocabulary.encode(words)
-        lengths = np.fromiter(map(len, words), "i8", len(words))
-        chances = np.zeros(len(words))
+        encoded, rare = [], []
+        for text in column:
+            words = tokens(text)
+            encoded.append(vocabulary.encode(words))
+            rare.append([words[i] for i in np.flatnonzero(encoded[-1] < 0)])
+        lengths = np.fromiter(map(len, encoded), "i8", len(encoded))
+        chances = np.zeros(len(encoded))
         for chosen in portions(lengths):
             each = vocabulary.symbols_of(np.concatenate([encoded[i] for i in chosen]))
             logs = np.log10(model.forward(each, lengths[chosen]))
             chances[chosen] = np.add.reduceat(logs, np.cumsum(lengths[chosen]) - lengths[chosen])
         logs = np.log10(vocabulary.counts + 1.0)
         rows = []
-        for text, numbers, chance in zip(words, encoded, chances):
+        for numbers, unsent, chance in zip(encoded, rare, chances):
             sent = numbers[numbers >= 0]
             others = sent[sent >= vocabulary.symbols]
-            rare = [text[i] for i in np.flatnonzero(numbers < 0)]
-            rows.append((len(text), len(sent), logs[sent].sum(), chance + logs[others].sum(), len(others) + len(rare), rare))
+            rows.append(
+                (len(numbers), len(sent), logs[sent].sum(), chance + logs[others].sum(), len(others) + len(unsent), unsent)
+            )
         return pd.DataFrame(rows, columns=["n_tokens", "n_known", "log_counts", "log_symbols", "n_others", "rare"])
 
     scored = texts.withColumn("text", score(F.encode("text", "UTF-8"))).withColumn("_row", F.monotonically_increasing_id())

@@ -146,14 +146,18 @@ class Passages:
         for row, phrase in zip(self.phrases, phrases):
             row[: len(phrase)] = phrase
 
-    def find(self, texts: list[list[bytes]]) -> Iterator[tuple[list[tuple[int, int]], set[str]]]:
-        """For each text its hit word ranges, merged, and the items that have a window in it."""
+    def encode(self, text: bytes | None) -> np.ndarray:
+        """Symbols of the text's words; zero for those that no passage has."""
+        words = split_words(text)
+        return np.fromiter(map(self.ids.get, words, repeat(0)), "i4", len(words))
+
+    def find(self, texts: list[np.ndarray]) -> Iterator[tuple[list[tuple[int, int]], set[str]]]:
+        """For each text, as symbols, its hit word ranges, merged, and the items that have a window in it."""
         lengths = np.fromiter(map(len, texts), "i8", len(texts))
         ends = np.cumsum(lengths + 1)
-        known, none = self.ids.get, repeat(0)
         words = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, "i8")
         for end, text in zip(ends.tolist(), texts):
-            words[end - len(text) : end] = np.fromiter(map(known, text, none), "i8", len(text))
+            words[end - len(text) : end] = text
         # A phrase lies within a stretch of known words, so shorter stretches can go.
         edges = np.flatnonzero(np.diff(np.concatenate([[0], words != 0, [0]])))
         starts, stops = edges[::2], edges[1::2]
@@ -191,33 +195,40 @@ def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-FOUND = "struct<n_words:bigint, starts:array<bigint>, ends:array<bigint>, items:array<string>>"
+FOUND = "struct<n_words:bigint, starts:array<bigint>, ends:array<bigint>, items:array<string>, rest:string>"
+
 
+def search(passages: Broadcast, cut: bool) -> Callable[..., Column]:
+    """A function of texts and what earlier blocks found in them, which adds this block's finds.
 
-def search(passages: Broadcast) -> Callable[..., Column]:
-    """A function of texts and what earlier blocks found in them, which adds this block's finds."""
+    With ``cut``, it also gives the rest of each text that has any.
+    """
 
     @F.pandas_udf(FOUND)
     def searched(texts: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
-        words = [split_words(t) for t in texts]
-        rows = []
-        for text, (spans, items), before in zip(words, passages.value.find(words), found.itertuples(index=False)):
+        encoded, rows = [passages.value.encode(t) for t in texts], []
+        finds = zip(texts, encoded, passages.value.find(encoded), found.itertuples(index=False))
+        for text, words, (spans, items), before in finds:
             if before.items is not None and len(before.items):
                 spans = union([*spans, *zip(before.starts, before.ends)])
                 items = items.union(before.items)
-            rows.append((len(text), [s for s, _ in spans], [e for _, e in spans], sorted(items)))
-        return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
+            rest = cut_words(text.decode(), spans) if cut and spans else None
+            rows.append((len(words), [s for s, _ in spans], [e for _, e in spans], sorted(items), rest))
+        return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items", "rest"])
 
     return searched
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20) -> DataFrame:
-    """``documents`` with a column ``found``: ``n_words``, ``starts`` and ``ends``, and ``items``.
+def find_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20, cut: bool = False
+) -> DataFrame:
+    """``documents`` with a column ``found``: ``n_words``, ``starts`` and ``ends``, ``items`` and ``rest``.
 
     Texts are lower-cased (A-Z) runs of letters, digits and characters beyond ASCII.
     An item's windows are its runs of ``window`` words, or all its words if it has
     fewer.  ``starts`` and ``ends`` (exclusive) are the word ranges that windows cover,
-    merged; ``items`` are the ids, as strings, of items with a window in the text.  A null or
+    merged; ``items`` are the ids, as strings, of items with a window in the text.  With
+    ``cut``, ``rest`` is the text without those ranges if it has any, else null.  A null or
     empty text has no words; items without words or id match nothing.  Columns stay as
     they are, save one named ``found``.
 
@@ -235,7 +246,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(Passages([tuple(row) for row in part], window))
-        documents = documents.withColumn("found", search(shared)(F.encode("text", "UTF-8"), F.col("found")))
+        find = search(shared, cut and block == blocks - 1)
+        documents = documents.withColumn("found", find(F.encode("text", "UTF-8"), F.col("found")))
     return documents
 
 
@@ -244,23 +256,15 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10
 
     Texts without a passage stay as they are, null and empty ones too.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.DataFrame) -> pd.Series:
-        return pd.Series([cut_words(*row) for row in zip(texts, found["starts"], found["ends"])], dtype=object)
-
-    found = find_passages(documents, benchmark, window)
-    text = F.when(F.size("found.starts") > 0, cut("text", "found")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(documents.columns)
+    found = find_passages(documents, benchmark, window, cut=True)
+    return found.withColumn("text", F.coalesce("found.rest", "text")).select(documents.columns)
 
 
-def cut_words(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-    """``text`` without these ranges of words."""
-    if text is None or not len(starts):
-        return text
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without these ranges of words; a line break marks each cut."""
     places = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
-    for start, end in zip(starts, ends):
+    for start, end in spans:
         kept.append(text[at : places[start][0]])
         at = places[end - 1][1]
     return "\n".join([*kept, text[at:]])

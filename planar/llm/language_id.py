@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from planar.llm.memo import Memo
+from planar.llm.memo import Memo, keep
 from planar.session import cut_lineage, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -84,14 +84,14 @@ class LanguageModel:
 
     @cached_property
     def words(self) -> Memo:
-        return Memo(self.word_scores, 500_000)
+        return Memo(self.word_scores, 400_000)
 
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        """Log-probability of the word in each language, over all its segmentations."""
+    def word_scores(self, word: str) -> bytes:
+        """Log-probability of the word in each language, over all its segmentations, as doubles."""
         total = [0.0] * len(self.languages)
         for part in stretches(word):
             total = [t + math.log(p) for t, p in zip(total, self.forward(part))]
-        return tuple(total)
+        return array("d", total).tobytes()
 
     def forward(self, part: str) -> list[float]:
         none, stray = [0.0] * len(self.languages), (STRAY,) * len(self.languages)
@@ -111,18 +111,11 @@ class LanguageModel:
         if not self.languages or not any(any(map(str.isalpha, w)) for w in words):
             return UNDETERMINED, 0.0
         self.words.trim()
-        scores = chain.from_iterable(map(self.words.__getitem__, words))
-        total = np.fromiter(scores, float, len(words) * len(self.languages)).reshape(len(words), -1).sum(0)
+        total = np.frombuffer(b"".join(map(self.words.__getitem__, words))).reshape(len(words), -1).sum(0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-@lru_cache(maxsize=1)
-def kept(model: LanguageModel) -> LanguageModel:
-    """The worker's own copy of a model, whose memo serves all its tasks."""
-    return model
-
-
 def learn(labelled: DataFrame, vocabulary: str, texts_per_language: int = 200, rounds: int = 3) -> LanguageModel:
     """Piece probabilities from ``text`` and ``lang``, by expectation-maximisation.
 
@@ -196,7 +189,8 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(column: pd.Series) -> pd.DataFrame:
-        model = kept(shared.value)
+        sent = shared.value
+        model = keep(LanguageModel, sent.languages, sent.pieces, sent.probabilities)
         return pd.DataFrame([model.predict(text) for text in column], columns=["lang_pred", "score"])
 
     found = texts.drop("lang_pred").withColumn("score", predict("text"))

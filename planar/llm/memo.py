@@ -7,10 +7,7 @@ from typing import Any
 
 
 class Memo(dict):
-    """Results of ``function`` by argument; ``trim`` empties it once it holds over ``limit``.
-
-    Python workers outlive their tasks, so a memo kept by a module serves all of them.
-    """
+    """Results of ``function`` by argument; ``trim`` empties it once it holds over ``limit``."""
 
     def __init__(self, function: Callable[[Hashable], Any], limit: int = 400_000):
         super().__init__()
@@ -23,3 +20,19 @@ class Memo(dict):
     def trim(self) -> None:
         if len(self) > self.limit:
             self.clear()
+
+
+_KEPT: dict[tuple, Any] = {}
+
+
+def keep(make: Callable[..., Any], *arguments: Hashable) -> Any:
+    """``make(*arguments)``, which the Python worker keeps until it is asked for something else.
+
+    Workers outlive their tasks, so what this remembers serves all tasks of a stage, and
+    the next stage with a need of its own frees it.
+    """
+    key = (make, *arguments)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make(*arguments)
+    return _KEPT[key]

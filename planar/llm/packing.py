@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from planar.llm.memo import keep
 from planar.llm.vocabulary import WordVocabulary
 from planar.session import cut_lineage, ship_package
 
@@ -54,12 +54,6 @@ class TextEncoder(WordVocabulary):
         return b"".join(values)
 
 
-#: One encoder a worker: what it remembers serves all tasks that the worker runs.
-@lru_cache(maxsize=1)
-def text_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
-
-
 def fullest(available: dict[int, int], capacity: int) -> dict[int, int]:
     """Copies by length that fill ``capacity`` as far as any choice with the longest piece can.
 
@@ -109,14 +103,14 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(definition.value)
+        encoder = keep(TextEncoder, definition.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = encoder.encode(text) + end
+            for doc_id, text in zip(*batch.columns):
+                ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pa.RecordBatch.from_pylist([dict(zip(PIECES.names, row)) for row in rows], PIECES)
 
     return documents.select("doc_id", "text").mapInArrow(cut, from_arrow_schema(PIECES))

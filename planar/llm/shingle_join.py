@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planar.llm.memo import Memo
+from planar.llm.memo import Memo, keep
 from planar.operators.components import connected_components
 from planar.session import cut_lineage, ship_package
 
@@ -51,11 +51,6 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIX ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> Memo:
-    return Memo(xxhash.xxh3_64_intdigest, 500_000)
-
-
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """Sorted hashes of the text's distinct runs of ``width`` words; of all its words, if it has fewer.
 
@@ -64,7 +59,7 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     words = (text or b"").lower().split()
     if not words:
         return np.empty(0, "u8")
-    hashes = word_hashes()
+    hashes = keep(Memo, xxhash.xxh3_64_intdigest, 500_000)
     ids = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
     hashes.trim()
     width = min(width, len(words))

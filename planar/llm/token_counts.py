@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planar.llm.memo import keep
 from planar.llm.vocabulary import WordVocabulary
 from planar.session import ship_package
 
@@ -76,12 +76,6 @@ class TokenCounter(WordVocabulary):
         return made
 
 
-#: One counter a worker: its memos serve all tasks that the worker runs.
-@lru_cache(maxsize=1)
-def token_counter(definition: str) -> TokenCounter:
-    return TokenCounter(definition)
-
-
 def count_tokens(texts: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text.
 
@@ -94,7 +88,7 @@ def count_tokens(texts: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     definition = spark.sparkContext.broadcast(Path(vocabulary).read_text("utf-8"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = token_counter(definition.value)
+        counter = keep(TokenCounter, definition.value)
         for batch in batches:
             counts = pa.array([counter.count(t) for t in batch.column("text").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n_bytes"), counts], ["key", "n_bytes", "n_tokens"])

@@ -36,7 +36,7 @@ class WordVocabulary:
         special = [re.escape(t["content"]) for t in self.spec["added_tokens"]]
         self.special = re.compile(f"({'|'.join(special)})" if special else "((?!))")
         self.letters = byte_letters()
-        self.words = Memo(lambda word: self.word_value(word.encode("utf-8").decode("latin-1").translate(self.letters)), 800_000)
+        self.words = Memo(lambda word: self.word_value(word.encode("utf-8").decode("latin-1").translate(self.letters)))
         self.stretches = Memo(self.stretch_value)
 
     def word_value(self, word: str) -> Any:

@@ -55,7 +55,7 @@ def test_empty_tables(spark):
 
 
 def test_removal_keeps_the_rest(spark):
-    assert cut_words("One, two three. Four", [1], [3]) == "One, \n. Four"
+    assert cut_words("One, two three. Four", [(1, 3)]) == "One, \n. Four"
     documents = spark.createDataFrame([(1, "keep this A b c d. and this"), (2, "clean"), (3, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "a B c d")], "item_id long, text string")
     assert [r["text"] for r in remove_passages(documents, benchmark).orderBy("doc_id").collect()] == ["keep this \n. and this", "clean", None]

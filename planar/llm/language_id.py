@@ -84,7 +84,7 @@ class LanguageModel:
 
     @cached_property
     def words(self) -> Memo:
-        return Memo(self.word_scores, 400_000)
+        return Memo(self.word_scores, 250_000)
 
     def word_scores(self, word: str) -> bytes:
         """Log-probability of the word in each language, over all its segmentations, as doubles."""
@@ -193,5 +193,7 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
         model = keep(LanguageModel, sent.languages, sent.pieces, sent.probabilities)
         return pd.DataFrame([model.predict(text) for text in column], columns=["lang_pred", "score"])
 
+    # Otherwise a filter on the result would be moved ahead of it, and every text be read twice.
+    predict = predict.asNondeterministic()
     found = texts.drop("lang_pred").withColumn("score", predict("text"))
     return found.withColumns({"lang_pred": F.col("score.lang_pred"), "score": F.col("score.score")})

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive
+from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive, word_pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +121,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = vector_search.nearest(vectors, vectors.where("id % 20 = 0"), k=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as identifiers of word pieces, and decoded again: their number and digests."""
+    pieces = vocabulary("piece_bpe_32k.model")
+    encoded = word_pieces.encode(table(spark, folder, "documents"), pieces).withColumn("doc_id", F.struct("doc_id", "ids"))
+    return word_pieces.decode(encoded, pieces).select(
+        "doc_id.doc_id",
+        (F.octet_length("doc_id.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("doc_id.ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

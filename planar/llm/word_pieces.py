@@ -46,10 +46,10 @@ class PieceTables:
     def piece_bytes(self, i: int, piece: str) -> bytes:
         if self.processor.is_control(i):
             return b""
+        if self.processor.is_unknown(i) or piece == "<0x20>":
+            return b"\xff"  # forms no letter: encoding gives neither, so the library decodes such texts
         if self.processor.is_byte(i):
             return bytes([int(piece[1:-1], 16)])
-        if self.processor.is_unknown(i):
-            return b"\xff"  # forms no letter, so the library decodes such texts
         return piece.replace(MARKER, " ").encode()
 
     def marked_words(self, text: str | None) -> list[str]:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, language_model, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive, word_pieces
+from planar.llm import decontaminate, language_id, language_model, manifest, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive, word_pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,3 +134,26 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("doc_id.ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest of every document, of its language and of the table, with a digest of its proof.
+
+    For a third of the documents the proof is tested with a text in other letters, which it has to refuse.
+    """
+    documents = table(spark, folder, "documents")
+    lowered = F.when(share_of_ids(3) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = documents.select(
+        "doc_id", "lang", manifest.row_digest(*fields, "text").alias("leaf"), manifest.row_digest(*fields, lowered).alias("claim")
+    )
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return manifest.manifest(leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import decontaminate, language_id, language_model, manifest, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive, word_pieces
+from planar.llm import collocations, decontaminate, language_id, language_model, manifest, packing, personal_data, shingle_join, token_counts, toxicity, vector_search, web_archive, word_pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -157,3 +157,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, the 2,000 phrases of two to four words that hold together best."""
+    return collocations.collocations(table(spark, folder, "documents")).withColumnRenamed("section", "lang")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from planar.session import cut_lineage, ship_package
 
 #: Bytes of text in a block, and in one row of it.
-BLOCK_BYTES, ROW_BYTES = 16_000_000, 250_000
+BLOCK_BYTES, ROW_BYTES = 8_000_000, 250_000
 #: Words for each group of fingerprints that is added up together.
 GROUP_WORDS = 150_000
 #: An odd number, so that it has an inverse modulo 2**64.

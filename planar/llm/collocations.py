@@ -24,6 +24,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,50 +197,71 @@ def equal_texts(text: bytes, starts: np.ndarray, others: np.ndarray, lengths: np
     return equal
 
 
-def phrase_counts(text: bytes, marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Counter[bytes]:
-    """The phrases at the given places and how often each occurs, told apart by their text."""
+def phrase_counts(text: bytes, marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Fingerprint, text and count of the phrases at the given places.
+
+    Each fingerprint's places are compared with its first one; those with another text are
+    listed one by one, whatever phrases they hold.
+    """
     order = np.argsort(marks)
     marks, starts, lengths = marks[order], starts[order], (ends - starts)[order]
-    first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])) if len(marks) else np.zeros(0, int)
-    counts = np.diff(np.append(first, len(marks)))
-    model = np.repeat(first, counts)
+    first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+    model = np.repeat(first, np.diff(np.append(first, len(marks))))
     equal = (lengths == lengths[model]) & equal_texts(text, starts, starts[model], np.minimum(lengths, lengths[model]))
-    found: Counter[bytes] = Counter()
-    counts = np.add.reduceat(equal, first, dtype=np.int64) if len(first) else counts
-    for start, length, count in zip(starts[first].tolist(), lengths[first].tolist(), counts.tolist()):
-        found[text[start : start + length]] += count
-    for i in np.flatnonzero(~equal):  # fingerprints that collide
-        found[text[starts[i] : starts[i] + lengths[i]]] += 1
-    return found
+    others = np.flatnonzero(~equal)
+    counts = np.append(np.add.reduceat(equal, first, dtype=np.int64), np.ones(len(others), np.int64))
+    chosen = np.append(first, others)
+    phrases = [text[start : start + length] for start, length in zip(starts[chosen].tolist(), lengths[chosen].tolist())]
+    return marks[chosen], phrases, counts
+
+
+PHRASES = "section string, dealt long, phrases array<string>, counts array<long>"
 
 
 def phrases_of_block(rows: pa.Table, asked: pa.Table, longest: int, bits: int) -> pa.Table:
-    """``section, phrase, count`` for a block's phrases whose fingerprints it is asked for."""
-    wanted = [
+    """A block's phrases whose fingerprints it is asked for, with their counts, dealt by the leading bits."""
+    columns = [pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
+    names = ["section", "dealt", "phrases", "counts"]
+    if not (rows.num_rows and asked.num_rows):
+        return pa.schema(zip(names, columns)).empty_table()
+    wanted = np.sort(np.concatenate([
         np.frombuffer(marks, np.uint32) + (np.uint64(dealt) << np.uint64(32))
         for dealt, marks in zip(asked["dealt"].to_pylist(), asked["marks"].to_pylist())
-    ]
+    ]))
+    seen = np.zeros(1 << 22, bool)  # passes over most other fingerprints at little cost
+    seen[wanted & np.uint64(len(seen) - 1)] = True
     texts, found, offset = [], [], 0
-    if wanted and rows.num_rows:
-        wanted = np.sort(np.concatenate(wanted))
-        seen = np.zeros(1 << 22, bool)  # passes over most other fingerprints at little cost
-        seen[wanted & np.uint64(len(seen) - 1)] = True
-        for row in rows.to_pylist():
-            marks, starts, ends = fingerprints(row["section"], row["text"], row["again"], longest)
-            short = marks >> np.uint64(32 - bits)
-            near = np.flatnonzero(seen[short & np.uint64(len(seen) - 1)])
-            place = np.searchsorted(wanted, short[near])
-            near = near[wanted[np.minimum(place, len(wanted) - 1)] == short[near]]
-            found.append((marks[near], starts[near] + offset, ends[near] + offset))
-            texts.append(row["text"])
-            offset += len(row["text"])
-    counts = phrase_counts(b"".join(texts), *map(np.concatenate, zip(*found))) if found else {}
-    section = rows["section"][0].as_py() if rows.num_rows else None
-    return pa.table({
-        "section": pa.array([section] * len(counts), pa.string()),
-        "phrase": pa.array([phrase.decode() for phrase in counts], pa.string()),
-        "count": pa.array(list(counts.values()), pa.int64()),
-    })
+    for batch in rows.to_batches(max_chunksize=1):
+        row = batch.to_pylist()[0]
+        marks, starts, ends = fingerprints(row["section"], row["text"], row["again"], longest)
+        short = marks >> np.uint64(32 - bits)
+        near = np.flatnonzero(seen[short & np.uint64(len(seen) - 1)])
+        place = np.searchsorted(wanted, short[near])
+        near = near[wanted[np.minimum(place, len(wanted) - 1)] == short[near]]
+        found.append((marks[near], starts[near] + offset, ends[near] + offset))
+        texts.append(row["text"])
+        offset += len(row["text"])
+    marks, phrases, counts = phrase_counts(b"".join(texts), *map(np.concatenate, zip(*found)))
+    dealt = (marks >> np.uint64(32 - bits) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(dealt, kind="stable")
+    dealt = dealt[order]
+    first = np.flatnonzero(np.append(True, dealt[1:] != dealt[:-1]))
+    spans = pa.array(np.append(first, len(dealt)), pa.int32())
+    phrases = pa.array(phrases, pa.binary()).cast(pa.string()).take(pa.array(order))
+    return pa.Table.from_arrays([
+        pa.array([row["section"]] * len(first), pa.string()),
+        pa.array(dealt[first]),
+        pa.ListArray.from_arrays(spans, phrases),
+        pa.ListArray.from_arrays(spans, pa.array(counts[order])),
+    ], names)
+
+
+def add_up(key: tuple, rows: pa.Table, least: int) -> pa.Table:
+    """``section, phrase, count`` of the phrases that occur often enough in all blocks together."""
+    flat = pa.table({"phrase": pc.list_flatten(rows["phrases"]), "count": pc.list_flatten(rows["counts"])})
+    total = flat.group_by("phrase").aggregate([("count", "sum")])
+    total = total.filter(pc.greater_equal(total["count_sum"], least))
+    return pa.table({"section": pa.array([key[0].as_py()] * len(total), pa.string()), "phrase": total["phrase"], "count": total["count_sum"]})
 
 
 def frequent_phrases(texts: DataFrame, section: str = "lang", text: str = "text", least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -264,8 +286,11 @@ def frequent_phrases(texts: DataFrame, section: str = "lang", text: str = "text"
     def exact(rows: pa.Table, asked: pa.Table) -> pa.Table:
         return phrases_of_block(rows, asked, longest, bits)
 
-    exactly = blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(exact, "section string, phrase string, count long")
-    return exactly.groupBy("section", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least), words
+    def summed(key: tuple, rows: pa.Table) -> pa.Table:
+        return add_up(key, rows, least)
+
+    exactly = blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(exact, PHRASES)
+    return exactly.groupBy("section", "dealt").applyInArrow(summed, "section string, phrase string, count long"), words
 
 
 def collocations(

@@ -59,8 +59,11 @@ def test_colliding_fingerprints_are_told_apart_by_text():
     text = c.plain_text([text.encode() for _, text in made_up_rows(200)])
     marks, starts, ends = c.fingerprints("en", text, 0, 4)
     expected = Counter(text[a:b] for a, b in zip(starts, ends))
-    assert c.phrase_counts(text, marks, starts, ends) == expected
-    assert c.phrase_counts(text, marks >> 58, starts, ends) == expected  # 64 fingerprints for all
+    for shift in (0, 58):  # at last 64 fingerprints for all phrases
+        found = Counter()
+        for _, phrase, count in zip(*c.phrase_counts(text, marks >> shift, starts, ends)):
+            found[phrase] += int(count)
+        assert found == expected
 
 
 def test_query_and_empty_tables(spark, tmp_path):

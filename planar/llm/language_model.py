@@ -28,8 +28,8 @@ from planar.session import cut_lineage, ship_package
 #: Ends every text; no word can be a line break.
 END = b"\n"
 
-#: Tokens that a recursion runs over at once, and the longest sequence to learn from as a whole.
-TOKENS, SEQUENCE = 200_000, 50_000
+#: Tokens that a recursion runs over at once; a longer text is taken alone, as a whole.
+TOKENS = 200_000
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -168,7 +168,7 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, states: int, rounds: int) ->
             for batch in batches:
                 column = batch.column("symbols")
                 flat, ends = column.flatten().to_numpy(), np.cumsum(pc.list_value_length(column).to_numpy())
-                parts = [t[i : i + SEQUENCE] for t in np.split(flat, ends[:-1]) for i in range(0, len(t), SEQUENCE)]
+                parts = np.split(flat, ends[:-1])
                 lengths = np.fromiter(map(len, parts), "i8", len(parts))
                 for chosen in portions(lengths):
                     first, moves, symbols = model.expected(np.concatenate([parts[i] for i in chosen]), lengths[chosen])

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from planar.llm.language_model import MarkovModel, score_texts
+from planar.llm.language_model import MarkovModel, Vocabulary, learn, score_texts
 
 
 def test_forward_sums_all_paths():
@@ -58,6 +58,14 @@ def test_scores(spark):
     assert better > 0.9 * sum(r["held_out"] for r in found)
 
 
+def test_a_long_text_is_one_sequence(spark):
+    """Only its first word starts it, however long it is."""
+    texts = spark.createDataFrame([(bytearray(b"a " * 50_000 + b"b " * 10_000),)], "text binary")
+    vocabulary = Vocabulary({b"a": 0, b"b": 1, b"\n": 2}, np.array([50_000, 10_000, 1]), 3, 60_001, 3)
+    model = learn(texts, vocabulary, states=2, rounds=12)
+    assert (model.symbols @ model.first)[0] > 0.9
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(none, none).count() == 0

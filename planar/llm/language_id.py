@@ -8,12 +8,12 @@ the expected piece counts that the probabilities are learned from.
 
 from __future__ import annotations
 
-import math
+import bisect
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import cached_property
 
 import numpy as np
@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from planar.llm.memo import Memo, keep
+from planar.llm.memo import keep
 from planar.session import cut_lineage, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 
-#: The longest piece in letters, and the longest stretch of a word that is parted as a whole:
-#: longer words are parted in stretches of this many letters, which keeps products in range.
-LONGEST, STRETCH = 6, 32
+#: Letters of a word up to which its probability is in the range of floats; longer ones take decimals.
+FLOATS = 40
 
 #: Probability of a letter that the vocabulary lacks, the same in every language.
 STRAY = 1e-7
@@ -39,33 +38,33 @@ UNDETERMINED = "und"
 
 
 def letter_pieces(vocabulary: str) -> list[str]:
-    """The lower-case pieces of up to ``LONGEST`` letters in a sentencepiece model file."""
+    """The pieces of letters alone in a sentencepiece model file, in lower case."""
     model = SentencePieceProcessor(model_file=vocabulary)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST and WORD.fullmatch(p))
+    return sorted(filter(WORD.fullmatch, pieces))
 
 
-def stretches(word: str) -> list[str]:
-    return [word[i : i + STRETCH] for i in range(0, len(word), STRETCH)]
+def number_type(word: str) -> type:
+    return float if len(word) <= FLOATS else Decimal
 
 
-def expected_pieces(word: str, probability: dict[str, float]) -> dict[str, float]:
+def expected_pieces(word: str, probability: dict[str, float], longest: int) -> dict[str, float]:
     """How often each piece occurs in ``word``, averaged over its segmentations by their weight."""
-    n = len(word)
+    n, number = len(word), number_type(word)
     found = [
-        (i, j, word[i:j], p)
+        (i, j, word[i:j], number(p))
         for i in range(n)
-        for j in range(i + 1, min(n, i + LONGEST) + 1)
+        for j in range(i + 1, min(n, i + longest) + 1)
         if (p := probability.get(word[i:j], STRAY if j == i + 1 else 0.0))
     ]
-    ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
+    ahead, behind = [number(1)] + [number(0)] * n, [number(0)] * n + [number(1)]
     for i, j, _, p in found:
         ahead[j] += ahead[i] * p
     for i, j, _, p in reversed(found):
         behind[i] += p * behind[j]
     counts: dict[str, float] = {}
     for i, j, piece, p in found:
-        counts[piece] = counts.get(piece, 0.0) + ahead[i] * p * behind[j] / ahead[n]
+        counts[piece] = counts.get(piece, 0.0) + float(ahead[i] * p * behind[j] / ahead[n])
     return counts
 
 
@@ -78,42 +77,84 @@ class LanguageModel:
     probabilities: bytes
 
     @cached_property
-    def table(self) -> dict[str, tuple[float, ...]]:
-        rows = np.frombuffer(self.probabilities).reshape(len(self.pieces), -1)
-        return dict(zip(self.pieces, map(tuple, rows.tolist())))
+    def rows(self) -> np.ndarray:
+        """The pieces' probabilities, then those of a letter that is no piece."""
+        known = np.frombuffer(self.probabilities).reshape(len(self.pieces), -1)
+        return np.vstack([known, np.full(len(self.languages), STRAY)])
 
     @cached_property
-    def words(self) -> Memo:
-        return Memo(self.word_scores, 250_000)
-
-    def word_scores(self, word: str) -> bytes:
-        """Log-probability of the word in each language, over all its segmentations, as doubles."""
-        total = [0.0] * len(self.languages)
-        for part in stretches(word):
-            total = [t + math.log(p) for t, p in zip(total, self.forward(part))]
-        return array("d", total).tobytes()
-
-    def forward(self, part: str) -> list[float]:
-        none, stray = [0.0] * len(self.languages), (STRAY,) * len(self.languages)
-        ahead, get = [[1.0] * len(self.languages)], self.table.get
-        for end in range(1, len(part) + 1):
-            reached = none
-            for start in range(max(0, end - LONGEST), end):
-                p = get(part[start:end]) or (stray if start == end - 1 else None)
-                if p:
-                    reached = [r + a * q for r, a, q in zip(reached, ahead[start], p)]
-            ahead.append(reached)
-        return ahead[-1]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share among all, each equally likely beforehand."""
-        words = WORD.findall((text or "").lower())
-        if not self.languages or not any(any(map(str.isalpha, w)) for w in words):
-            return UNDETERMINED, 0.0
-        self.words.trim()
-        total = np.frombuffer(b"".join(map(self.words.__getitem__, words))).reshape(len(words), -1).sum(0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+    def numbers(self) -> dict[str, int]:
+        return {piece: i for i, piece in enumerate(self.pieces)}
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.pieces), default=1)
+
+    @cached_property
+    def words(self) -> dict[str, bytes]:
+        """Scores of the words met so far, as doubles."""
+        return {}
+
+    def found(self, word: str) -> Iterator[tuple[int, int, int]]:
+        """End, start and number of every piece in the word, by end; any letter counts as one."""
+        get, stray, longest = self.numbers.get, len(self.pieces), self.longest
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - longest), end - 1):
+                if (piece := get(word[start:end])) is not None:
+                    yield end, start, piece
+            yield end, end - 1, get(word[end - 1], stray)
+
+    def forward(self, words: list[str]) -> np.ndarray:
+        """Probability of each word (rows) in each language, over all its segmentations; words of up to ``FLOATS`` letters."""
+        size = FLOATS + 1
+        found = np.fromiter(
+            ((end * size + start) << 44 | i << 20 | piece for i, word in enumerate(words) for end, start, piece in self.found(word)), "i8"
+        )
+        found.sort()  # by end, then by start
+        ahead = np.zeros((size, len(words), len(self.languages)))
+        ahead[0] = 1
+        for part in np.split(found, np.flatnonzero(np.diff(found >> 44)) + 1):
+            end, start = divmod(int(part[0] >> 44), size)
+            word = part >> 20 & 0xFFFFFF
+            ahead[end, word] += ahead[start, word] * self.rows[part & 0xFFFFF]
+        return ahead[list(map(len, words)), np.arange(len(words))]
+
+    def long_word(self, word: str) -> list[float]:
+        """Log-probabilities of a word of any length."""
+        logs = []
+        for column in self.rows.T.tolist():
+            ahead = [Decimal(1)] + [Decimal(0)] * len(word)
+            for end, start, piece in self.found(word):
+                ahead[end] += ahead[start] * Decimal(column[piece])
+            logs.append(float(ahead[-1].ln()))
+        return logs
+
+    def add(self, words: set[str]) -> None:
+        """Work out the scores of the words that are not known yet."""
+        if len(self.words) > 250_000:
+            self.words.clear()
+        new = sorted(words - self.words.keys(), key=len)
+        short = bisect.bisect_right(new, FLOATS, key=len)
+        for start in range(0, short, 20_000):
+            part = new[start : min(short, start + 20_000)]
+            self.words.update(zip(part, map(bytes, np.log(self.forward(part)))))
+        self.words.update((word, np.array(self.long_word(word)).tobytes()) for word in new[short:])
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its share among all, each equally likely beforehand."""
+        words = [WORD.findall((text or "").lower()) for text in texts]
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        self.add(set().union(*words))
+        found = []
+        for text in words:
+            if not any(any(map(str.isalpha, word)) for word in text):
+                found.append((UNDETERMINED, 0.0))
+                continue
+            total = np.frombuffer(b"".join(map(self.words.__getitem__, text))).reshape(len(text), -1).sum(0)
+            best = int(total.argmax())
+            found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
 
 
 def learn(labelled: DataFrame, vocabulary: str, texts_per_language: int = 200, rounds: int = 3) -> LanguageModel:
@@ -132,10 +173,9 @@ def learn(labelled: DataFrame, vocabulary: str, texts_per_language: int = 200, r
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(
-                (lang, part)
+                (lang, word)
                 for lang, text in zip(*(column.to_pylist() for column in batch.columns))
                 for word in WORD.findall(text.lower())
-                for part in stretches(word)
             )
             yield pa.RecordBatch.from_pylist(
                 [{"lang": lang, "word": word, "n": n} for (lang, word), n in counts.items()],
@@ -147,7 +187,7 @@ def learn(labelled: DataFrame, vocabulary: str, texts_per_language: int = 200, r
         sample.mapInArrow(words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
         "language-words",
     )
-    even = 1 / len(pieces)
+    even, longest = 1 / len(pieces), max(map(len, pieces))
     table = {lang: dict.fromkeys(pieces, even) for lang in languages}
     for _ in range(rounds):
         shared = labelled.sparkSession.sparkContext.broadcast(table)
@@ -156,7 +196,7 @@ def learn(labelled: DataFrame, vocabulary: str, texts_per_language: int = 200, r
             totals: dict[tuple[str, str], float] = {}
             for batch in batches:
                 for lang, word, n in batch.itertuples(index=False):
-                    for piece, share in expected_pieces(word, shared.value[lang]).items():
+                    for piece, share in expected_pieces(word, shared.value[lang], longest).items():
                         totals[lang, piece] = totals.get((lang, piece), 0.0) + n * share
             yield pd.DataFrame([(*k, v) for k, v in totals.items()], columns=["lang", "piece", "n"])
 
@@ -191,7 +231,8 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(column: pd.Series) -> pd.DataFrame:
         sent = shared.value
         model = keep(LanguageModel, sent.languages, sent.pieces, sent.probabilities)
-        return pd.DataFrame([model.predict(text) for text in column], columns=["lang_pred", "score"])
+        parts = (column.iloc[i : i + 500].tolist() for i in range(0, len(column), 500))
+        return pd.DataFrame([found for part in parts for found in model.predict(part)], columns=["lang_pred", "score"])
 
     # Otherwise a filter on the result would be moved ahead of it, and every text be read twice.
     predict = predict.asNondeterministic()

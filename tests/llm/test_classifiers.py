@@ -24,9 +24,23 @@ def test_expected_pieces_average_over_segmentations():
             weights[tuple(parts)] = np.prod([chance[p] for p in parts])
     total = sum(weights.values())
     expected = {p: sum(w * parts.count(p) for parts, w in weights.items()) / total for p in chance}
-    assert language_id.expected_pieces("ababa", chance) == pytest.approx(expected)
+    assert language_id.expected_pieces("ababa", chance, 3) == pytest.approx(expected)
     model = language_id.LanguageModel(("x",), tuple(chance), np.array(list(chance.values())).tobytes())
-    assert model.forward("ababa") == pytest.approx([total])
+    assert model.forward(["ababa"]) == pytest.approx(np.array([[total]]))
+    assert model.long_word("ababa") == pytest.approx([np.log(total)])
+
+
+def test_long_pieces_and_words_count_as_a_whole():
+    pieces = language_id.letter_pieces(VOCABULARY)
+    assert "government" in pieces and max(map(len, pieces)) > 12
+    # Words made up of two pieces that only fit where a word is parted as a whole.
+    chance = {"abcdefghij": 0.5, "a": 0.01, "b": 0.01}
+    for n in (3, 30):  # in floats and in decimals
+        model = language_id.LanguageModel(("x",), tuple(chance), np.array(list(chance.values())).tobytes())
+        word = "a" + "abcdefghij" * n
+        model.add({word})
+        assert np.frombuffer(model.words[word]) == pytest.approx([np.log(0.01) + n * np.log(0.5)])
+        assert language_id.expected_pieces(word, chance, 10)["abcdefghij"] == pytest.approx(n)
 
 
 def test_languages(spark):

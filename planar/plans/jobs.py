@@ -23,8 +23,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.functions.geometry import box_from_corners
-from planar.operators import filters, hull, joins, pairs, union
+from planar.functions.geometry import all_finite, box_from_corners
+from planar.operators import density, filters, hull, joins, pairs, union
 from planar.session import cut_lineage, shared_folder
 from planar.sources import lines as line_io
 from planar.sources import tables as t
@@ -228,6 +228,63 @@ def quarantine_bad_boxes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# ------------------------------------------------------------- point index
+
+#: Rows in a cell, and in the files of an area, before it is split.
+CELL_ROWS, AREA_ROWS = 10_000, 1_000_000
+
+
+def index_points(points: DataFrame, out: str, cell_rows: int = CELL_ROWS, area_rows: int = AREA_ROWS) -> None:
+    """Write usable point rows to ``out/points``, by place, and the table of their cells to ``out/cells``.
+
+    Neighbouring cells share an area, which is a folder of files sorted by cell.  A rerun
+    replaces both tables.  All columns are kept.
+    """
+    usable = points.where(all_finite("x", "y")).withColumn("cell", density.deepest_cell("x", "y"))
+    counts = density.cell_counts(usable)
+    areas = density.final_cells(counts, area_rows)
+    cells = cut_lineage(density.within(density.final_cells(counts, cell_rows), areas, "area"), "cells")
+    size = cells.groupBy("area").agg(F.sum("n").alias("area_rows"))
+    name = F.concat_ws("-", "area.level", "area.cx", "area.cy")
+    cells = cells.join(size, "area").select("cell", F.struct(name.alias("area"), "area_rows").alias("into"))
+
+    placed = density.within(usable, cells, "_cell").drop("cell").withColumnRenamed("_cell", "cell").join(cells, "cell")
+    # An area that cannot be split has as many tasks as it needs.
+    part = F.pmod(F.xxhash64(*points.columns), F.ceil(F.col("into.area_rows") / area_rows))
+    stored = placed.select(*points.columns, "cell", F.col("into.area").alias("area"), part.alias("_part"))
+    stored = stored.repartition("area", "_part").sortWithinPartitions("area", "cell").drop("_part")
+    folders = [] if cells.isEmpty() else ["area"]  # without any folder, nothing would tell the columns
+    stored.write.mode("overwrite").partitionBy(*folders).parquet(f"{out}/points")
+
+    box = [f(c).alias(n) for f, c, n in ((F.min, "x", "xmin"), (F.min, "y", "ymin"), (F.max, "x", "xmax"), (F.max, "y", "ymax"))]
+    written = points.sparkSession.read.parquet(f"{out}/points")
+    table = written.groupBy("area", "cell").agg(F.count("*").alias("point_rows"), *box)
+    table.write.mode("overwrite").parquet(f"{out}/cells")
+
+
+def indexed_range_query(spark: SparkSession, out: str, window: tuple[float, float, float, float]) -> DataFrame:
+    """Rows of an index that lie in a window, boundary included; areas without such a cell are not read."""
+    x1, y1, x2, y2 = window
+    xmin, xmax, ymin, ymax = min(x1, x2), max(x1, x2), min(y1, y2), max(y1, y2)
+    cells = spark.read.parquet(f"{out}/cells").where(
+        (F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin)
+    )
+    hits = filters.range_query(spark.read.parquet(f"{out}/points"), window)
+    return hits.join(cells.select("area").distinct(), "area", "left_semi").drop("area", "cell")
+
+
+def index_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the point records by place, for later range queries; the table of their cells."""
+    out = output_folder(spark, "index_points_job", folder)
+    index_points(t.load(spark, folder, t.POINTS), out)
+    return spark.read.parquet(f"{out}/cells").select(
+        "cell.level",
+        density.corner("cx").alias("cell_x"),
+        density.corner("cy").alias("cell_y"),
+        "point_rows", "xmin", "ymin", "xmax", "ymax",
+    )
+
+
 # --------------------------------------------------------------- batch run
 
 

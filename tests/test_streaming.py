@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from planar.plans import tables
+from planar.plans import jobs, tables
 from planar.streaming import queries as streams
 from tests.conftest import norm_rows
 
@@ -63,4 +63,4 @@ def test_stream_restart_counts_each_row_once(spark, data_root, tmp_path):
     second.coalesce(1).write.mode("append").parquet(table)
     again = streams.stream_quarantine_bad_points(spark, folder)
     assert once <= again.count()
-    assert norm_rows(again.collect()) == norm_rows(tables.quarantine_bad_points(spark, folder).collect())
+    assert norm_rows(again.collect()) == norm_rows(jobs.quarantine_bad_points(spark, folder).collect())

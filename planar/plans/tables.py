@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.operators import filters, hull, joins, pairs
+from planar.functions.geometry import normalize_zero
+from planar.operators import filters, hull, joins, nearest, pairs
 from planar.sources import lines as line_io
 from planar.sources import tables as t
 
@@ -122,6 +123,15 @@ def approx_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The three target shapes nearest to every point record."""
+    points = t.usable_points(_points(spark, folder), "point_id", "x", "y")
+    targets = t.target_boxes(t.load(spark, folder, t.TARGETS)).withColumnRenamed("shape_id", "id")
+    found = nearest.nearest(points, targets, k=3).withColumnsRenamed({"x": "_x", "y": "_y"})
+    same = (normalize_zero("x") == F.col("_x")) & (normalize_zero("y") == F.col("_y"))
+    return points.join(found, same).select("point_id", "x", "y", "rank", F.col("id").alias("shape_id"), "distance")
+
+
 def _cover_boxes(spark, folder):
     return t.cover_boxes(t.load(spark, folder, t.COVERS))
 

@@ -4,6 +4,8 @@ Catalyst has no spatial index and plans a theta join as a nested loop.  We
 turn "boxes meet" into an equi-join on grid cells that Spark can hash- or
 sort-merge-partition across the cluster:
 
+* The least cell follows the data: it is fitted to the smaller boxes, in whatever unit
+  they come, and both sides share it (``fitted_cell``).
 * Each box gets a level: the smallest ``L`` with ``extent <= fanout * cell_L``,
   where ``cell_L = cell * fanout ** L``.  At its own level a box touches at
   most ``(fanout + 1)**2`` cells, so no box explodes into an unbounded number
@@ -23,6 +25,7 @@ equi-join keys spread a dense area over many cells.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +33,31 @@ from pyspark.sql import functions as F
 
 from planar.functions.geometry import boxes_meet
 
-DEFAULT_CELL = 64.0
 DEFAULT_FANOUT = 16
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
 
-def box_level(cell: float = DEFAULT_CELL, fanout: int = DEFAULT_FANOUT) -> Column:
+def fitted_cell(*sides: DataFrame) -> float:
+    """A least cell for joins of these boxes, a power of two.
+
+    A quarter of the side that all but a hundredth of the extended boxes exceed, in the
+    first table that has any; larger boxes use coarser levels.  Where all are points, it
+    holds about one of them.
+    """
+    side, cell = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")), None
+    for boxes in sides:
+        spread = [F.percentile_approx(c, [0.25, 0.75]) for c in ("xmin", "ymin")]
+        small, x, y, n = boxes.agg(F.percentile_approx(F.when(side > 0, side), 0.01), *spread, F.count("*")).first()
+        if small:
+            cell = small / 4
+            break
+        if n:
+            cell = cell or max(x[1] - x[0], y[1] - y[0]) / n**0.5
+    # Far below any double's last digit near the origin of a map, and far above what overflows.
+    return 2.0 ** math.floor(math.log2(min(max(cell, 1e-9), 1e300))) if cell else 1.0
+
+
+def box_level(cell: float, fanout: int = DEFAULT_FANOUT) -> Column:
     """Grid level of a box from its largest side."""
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     span = F.lit(float(cell) * fanout)
@@ -90,7 +112,7 @@ def meeting_pairs(
     right: DataFrame,
     condition: Callable[[tuple, tuple], Column] | None = None,
     keys: list[str] | None = None,
-    cell: float = DEFAULT_CELL,
+    cell: float | None = None,
     fanout: int = DEFAULT_FANOUT,
     left_prefix: str = "l_",
     right_prefix: str = "r_",
@@ -104,6 +126,7 @@ def meeting_pairs(
     give duplicated pairs.
     """
     keys = keys or []
+    cell = cell or fitted_cell(left, right)
     lv = box_level(cell, fanout)
     left = left.withColumn("lvl", lv)
     right = right.withColumn("lvl", lv)
@@ -149,7 +172,7 @@ def points_meeting_boxes(
     points: DataFrame,
     boxes: DataFrame,
     how: str,
-    cell: float = DEFAULT_CELL,
+    cell: float | None = None,
     fanout: int = DEFAULT_FANOUT,
     x: str = "x",
     y: str = "y",
@@ -163,6 +186,7 @@ def points_meeting_boxes(
     per distinct row and expanded back to their multiplicity.
     """
     cols = points.columns
+    cell = cell or fitted_cell(boxes)
     boxes = boxes.select(*BOX).withColumn("lvl", box_level(cell, fanout))
     levels = levels_in_use(boxes)
     if not levels:

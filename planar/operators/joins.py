@@ -28,7 +28,7 @@ def box_join(
     query_id: str = "window_id",
     target_id: str = "shape_id",
     target_extra: list[str] | None = None,
-    cell: float = grid.DEFAULT_CELL,
+    cell: float | None = None,
     fanout: int = grid.DEFAULT_FANOUT,
     broadcast_rows: int = BROADCAST_CELL_ROWS,
     target_levels: list[int] | None = None,
@@ -36,11 +36,12 @@ def box_join(
     """``query_id, target_id`` (plus ``target_extra``) for every meeting pair.
 
     Both inputs carry a min/max box.  One row per matching (query row,
-    target row); repeated rows give repeated pairs.  ``target_levels`` may
+    target row); repeated rows give repeated pairs.  ``cell`` is fitted to the boxes if not given.  ``target_levels`` may
     give the targets' grid levels when known (points are all at level 0),
     which saves a pass over the target table.
     """
     target_extra = target_extra or []
+    cell = cell or grid.fitted_cell(queries, targets)
     q = _as_boxes(queries, query_id, []).withColumn("lvl", grid.box_level(cell, fanout))
     t = _as_boxes(targets, target_id, target_extra).withColumn("lvl", grid.box_level(cell, fanout))
     q_levels = grid.levels_in_use(q)
@@ -69,12 +70,10 @@ def box_join(
     )
 
 
-def join_points(
-    windows: DataFrame, points: DataFrame, cell: float = grid.DEFAULT_CELL, **kw
-) -> DataFrame:
+def join_points(windows: DataFrame, points: DataFrame, **kw) -> DataFrame:
     """Windows (``window_id`` + box) to the point rows (``point_id, x, y``) in or on them."""
     pts = grid.point_boxes(points.select("point_id", "x", "y"))
-    return box_join(windows, pts, "window_id", "point_id", cell=cell, target_levels=[0], **kw)
+    return box_join(windows, pts, "window_id", "point_id", target_levels=[0], **kw)
 
 
 def keep_unmatched(matches: DataFrame, windows: DataFrame, query_id: str = "window_id") -> DataFrame:

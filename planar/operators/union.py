@@ -239,13 +239,7 @@ def region_labels(disjoint: DataFrame, group_cols: list[str] | None = None) -> D
     # Written with their numbers, which would change if they were computed again.
     nodes = cut_lineage(boxes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    def linked(a, b):
-        w = F.least(a[2], b[2]) - F.greatest(a[0], b[0])
-        h = F.least(a[3], b[3]) - F.greatest(a[1], b[1])
-        return ((w > 0) | (h > 0)) & (F.col("l_node") < F.col("r_node"))
-
-    pairs = grid.meeting_pairs(nodes, nodes, linked, keys=g)
-    labels = connected_components(pairs.select(F.col("l_node").alias("a"), F.col("r_node").alias("b")))
+    labels = connected_components(shared_sides(nodes, g))
     named = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     shells = named.groupBy("label").agg(F.min(F.struct("ymin", "xmin")).alias("shell"))
     return named.join(shells, "label").select(
@@ -253,6 +247,26 @@ def region_labels(disjoint: DataFrame, group_cols: list[str] | None = None) -> D
     )
 
 
+def shared_sides(nodes: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``a, b``: pairs of disjoint boxes that share a piece of a side.
+
+    Boxes on one side of a line do not overlap along it.  So with both sides' boxes in order
+    along the line, each touches the last one of the other side, if that has not ended, and
+    there are fewer pairs than boxes on the line.
+    """
+    c = F.col
+    sides = [
+        F.struct(F.lit(axis).alias("axis"), c(line).alias("line"), F.lit(above).alias("above"), c(start).alias("start"), c(end).alias("end"))
+        for axis, start, end, lines in (("x", "ymin", "ymax", ("xmax", "xmin")), ("y", "xmin", "xmax", ("ymax", "ymin")))
+        for above, line in enumerate(lines)
+    ]
+    sides = nodes.select(*group_cols, "node", F.inline(F.array(*sides)))
+    along = Window.partitionBy(*group_cols, "axis", "line").orderBy("start", "above").rowsBetween(Window.unboundedPreceding, -1)
+    below, above = (F.last(F.when(c("above") == side, F.struct("node", "end")), ignorenulls=True).over(along) for side in (0, 1))
+    met = sides.withColumn("other", F.when(c("above") == 1, below).otherwise(above))
+    return met.where(c("other.end") > c("start")).select(c("node").alias("a"), c("other.node").alias("b"))
+
+
 def component_labels(boxes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Distinct positive-area boxes with ``shell_x, shell_y``: the least corner of their polygon."""
     g = _keys(group_cols)

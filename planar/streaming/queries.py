@@ -83,13 +83,14 @@ def stream_range_query(spark: SparkSession, folder: str, max_files: int | None =
     return spark.read.parquet(data)
 
 
-def geofence(points: DataFrame, windows: DataFrame, cell: float = grid.DEFAULT_CELL, fanout: int = grid.DEFAULT_FANOUT) -> DataFrame:
+def geofence(points: DataFrame, windows: DataFrame, cell: float | None = None, fanout: int = grid.DEFAULT_FANOUT) -> DataFrame:
     """Stream-static join of arriving points to fixed windows: ``query_id, target_id, loaded_at``.
 
     Only the static side is inspected (grid levels, size check).  A window
     lives at exactly one level and a point in exactly one cell per level, so
     each (window, point) pair meets in exactly one cell.
     """
+    cell = cell or grid.fitted_cell(windows)
     w = windows.select("window_id", *grid.BOX).withColumn("lvl", grid.box_level(cell, fanout))
     levels = grid.levels_in_use(w)
     wc = grid.explode_cells(w, [0], cell, fanout).select("window_id", "L", "cx", "cy", *[F.col(c).alias("w_" + c) for c in grid.BOX])

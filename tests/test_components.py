@@ -2,6 +2,7 @@
 
 import random
 
+from planar.operators import union
 from planar.operators.components import connected_components
 
 
@@ -35,3 +36,18 @@ def test_components(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_boxes_in_a_dense_place_have_few_shared_sides(spark):
+    """A wall of bricks: fewer links than sides, and the same polygons as from all pairs."""
+    bricks = [(float(4 * i + 2 * (j % 2)), float(j), float(4 * i + 2 * (j % 2) + 4), float(j + 1)) for i in range(30) for j in range(30)]
+    bricks += [(200.0, 0.0, 201.0, 1.0), (201.0, 1.0, 202.0, 2.0)]  # these two meet at a corner only
+    boxes = spark.createDataFrame([(i, *b) for i, b in enumerate(bricks)], "node long, xmin double, ymin double, xmax double, ymax double")
+    found = union.shared_sides(boxes, []).collect()
+    expected = set()
+    for i, a in enumerate(bricks):
+        for j, b in enumerate(bricks[:i]):
+            width, height = min(a[2], b[2]) - max(a[0], b[0]), min(a[3], b[3]) - max(a[1], b[1])
+            if min(width, height) == 0 < max(width, height):
+                expected.add((i, j))
+    assert len(found) == len(expected) < 4 * len(bricks) and {(max(r), min(r)) for r in map(tuple, found)} == expected

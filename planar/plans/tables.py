@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.functions.geometry import normalize_zero
-from planar.operators import filters, hull, joins, nearest, pairs
+from planar.operators import clusters, filters, hull, joins, nearest, pairs
 from planar.sources import lines as line_io
 from planar.sources import tables as t
 
@@ -174,6 +174,11 @@ def rect_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def point_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Point records in dense clusters, five or more within 50 m, and the scattered rest."""
+    return clusters.point_clusters(t.usable_points(_points(spark, folder), "point_id", "x", "y"), eps=50.0, min_points=5)
+
+
 def coincident_points(spark: SparkSession, folder: str) -> DataFrame:
     """Locations held by two or more point rows, with row and distinct id counts."""
     from planar.functions.geometry import all_finite, normalize_zero

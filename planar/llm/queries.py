@@ -61,6 +61,19 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pages_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured pages and their bytes for each host; null for addresses without one.
+
+    A host is what follows http:// or https://, without a user before it or a port behind,
+    in lower case.
+    """
+    place = F.regexp_extract("url", r"^(?i:https?)://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(place, r"^[\s\S]*@", ""), r":[0-9]*\z", "")
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    pages = table(spark, folder, "pages").select(F.when(host != "", host).alias("host"), F.octet_length("html").alias("bytes"))
+    return pages.groupBy("host").agg(F.count("*").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of how many items."""
     documents = table(spark, folder, "documents").select("doc_id", "text")

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from planar.llm import web_archive
+from planar.llm import queries, web_archive
 from planar.llm.web_archive import address_key, archive, number_of, record_id
 
 
@@ -32,3 +32,18 @@ def test_empty_table(spark):
 def test_names():
     assert address_key("http://a.example.com:80/x?y#z") == "com,example,a:80)/x?y"
     assert [number_of(record_id(n)) for n in (0, -1, 5, None, web_archive.BLOCK)] == [0, -1, 5, None, 1000]
+
+
+def test_pages_by_host(spark, tmp_path):
+    urls = {
+        "http://Example.org/a": "example.org", "HTTPS://me:x@www.example.org:8080?q": "www.example.org", "https://example.org:#x": "example.org",
+        "http://a@b@example.org": "example.org", "ftp://example.org": None, "http:///x": None, "http://:80/": None, " http://a.b": None, None: None,
+        "http://x.y:8a/": "x.y:8a", "http://ÄB.de\n/": "Äb.de\n",
+    }
+    rows = [(i, url, None if i == 0 else "é" * i) for i, url in enumerate(urls)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    expected = {}
+    for i, url, _ in rows:
+        pages, size = expected.get(urls[url], (0, 0))
+        expected[urls[url]] = (pages + 1, size + 2 * i)
+    assert {r["host"]: (r["pages"], r["bytes"]) for r in queries.pages_by_host(spark, str(tmp_path)).collect()} == expected

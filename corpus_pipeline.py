@@ -25,10 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their runs of five words, keep the one with the smallest id."""
-    groups = shingle_join.similar_documents(docs, width=5, percent=80)
-    others = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share most of their runs of five words, keep one; also of repeated rows and those without an id."""
+    rows = docs.select(F.struct("*").alias("row")).withColumn("doc_id", F.monotonically_increasing_id())
+    rows = cut_lineage(rows, "numbered")  # so that each row keeps its number
+    groups = shingle_join.similar_documents(rows.select("doc_id", "row.text"), width=5, percent=80)
+    return rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select("row.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

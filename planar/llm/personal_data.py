@@ -39,26 +39,68 @@ LOOSE = {
     "phone": r"(?<![0-9])[(]?[0-9]{2,4}[)]?(?:[ ./-]{1,2}[0-9]{2,5}){2,4}(?![0-9])",
 }
 
+#: Characters in each part of a text that is looked into at many places.
+PART = 1000
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, first: int, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each item, as an array: ``first``, and then what ``step(state, item)`` gives.
+
+    Adding to an array copies it, so the states are gathered in rows as long as there are
+    rows; a million items then cost no more than a thousand copies each.
+    """
+    none = F.array().cast("array<int>")
+
+    def add(done: Column, item: Column) -> Column:
+        return F.struct(step(done["at"], item).alias("at"), F.concat(done["seen"], F.array(done["at"])).alias("seen"))
+
+    def all_rows(items: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(items))).cast("int")
+
+        def add_row(done: Column, start: Column) -> Column:
+            row = F.aggregate(F.slice(items, start, width), F.struct(done["at"].alias("at"), none.alias("seen")), add)
+            return given(row, lambda r: F.struct(r["at"].alias("at"), F.concat(done["rows"], F.array(r["seen"])).alias("rows")))
+
+        start = F.struct(F.lit(first).alias("at"), F.array().cast("array<array<int>>").alias("rows"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(items), width), start, add_row)["rows"])
+
+    return given(items, lambda i: F.when(F.size(i) > 0, all_rows(i)).otherwise(none))
+
+
+def parts_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+
+def cut(parts: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text in parts, without a walk from the text's start."""
+    first = F.floor(start / PART).cast("int")
+    near = F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), start - first * PART + 1, end - start)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right as an array of ``start``, ``end`` (exclusive) and ``value``.
 
     The parts between matches give the places, in characters, from 0.
     """
-    between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def add(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["between"])
-        last = first + F.length(pair["value"])
-        match = F.struct(first.alias("start"), last.alias("end"), pair["value"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
-
     pairs = F.zip_with(
-        F.slice(between, 1, F.size(found)), found, lambda b, v: F.struct(b.alias("between"), v.alias("value"))
+        F.split(text, pattern, -1), found, lambda b, v: F.struct(F.length(b).alias("gap"), F.length(v).alias("length"), v.alias("value"))
     )
-    all_found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(text.rlike(pattern), all_found).otherwise(none)
+    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())  # what follows the last match has none
+
+    def placed(pairs: Column) -> Column:
+        return F.zip_with(pairs, running(pairs, 0, lambda at, p: at + p["gap"] + p["length"]), lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + p["length"]).alias("end"), p["value"].alias("value")
+        ))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), given(pairs, placed)).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -118,17 +160,18 @@ FEATURES = {
 
 def proposals(text: Column) -> Column:
     """Loose matches of every kind with the ten characters on either side; they may overlap."""
-    return F.concat(*(
-        F.transform(
+
+    def seen(kind: str, parts: Column) -> Column:
+        return F.transform(
             matches(text, LOOSE[kind]),
             lambda m: F.struct(
                 F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-                F.substring(text, F.greatest(m["start"] - 9, F.lit(1)), F.least(m["start"], F.lit(10))).alias("before"),
-                F.substring(text, m["end"] + 1, F.lit(10)).alias("after"),
+                cut(parts, F.greatest(m["start"] - 10, F.lit(0)), m["start"]).alias("before"),
+                cut(parts, m["end"], m["end"] + 10).alias("after"),
             ),
         )
-        for kind in KINDS
-    ))
+
+    return given(parts_of(text), lambda parts: F.concat(*(seen(kind, parts) for kind in KINDS)))
 
 
 def features(proposal: Column) -> Column:
@@ -178,10 +221,14 @@ def learn(texts: DataFrame, sample: int = 20_000, per_text: int = 100, precision
     rows = texts.count()
     if not rows:
         return Detector()
-    drawn = texts.sample(min(1.0, sample / rows), seed=1).withColumn("certain", certain_spans(F.col("text")))
-    found = drawn.select("certain", F.explode(F.slice(proposals(F.col("text")), 1, per_text)).alias("p"))
-    met = F.filter("certain", lambda c: (c["start"] < F.col("p.end")) & (F.col("p.start") < c["end"]))
-    found = found.select("p", met["kind"].alias("met"))
+    text = F.col("text")
+
+    def with_met(certain: Column) -> Column:
+        """Proposals with the kinds of the certain spans that they overlap."""
+        met = lambda p: F.filter(certain, lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))["kind"]
+        return F.transform(F.slice(proposals(text), 1, per_text), lambda p: F.struct(p.alias("p"), met(p).alias("met")))
+
+    found = texts.sample(min(1.0, sample / rows), seed=1).select(F.inline(given(certain_spans(text), with_met)))
     failed = F.col("p.kind").isin("ip", "card") & F.col("p.value").rlike("^[0-9][0-9. -]*$")
     label = F.when(F.array_contains("met", F.col("p.kind")), 1.0).when((F.size("met") > 0) | failed, 0.0)
     examples = found.select(label.alias("label"), features(F.col("p")).alias("seen")).where("label IS NOT NULL")
@@ -209,21 +256,20 @@ def fitting(spans: Column) -> Column:
     Two walks over the sorted spans: from the end, to see where the next certain one
     starts, and then from the start.
     """
-    kind = "array<struct<start:int,certain:boolean,kind:string,end:int>>"
-    state = lambda at: F.struct(F.lit(at).alias("at"), F.array().cast(kind).alias("kept"))
 
-    def walk(free: Callable[[Column, Column], Column], at: Callable[[Column, Column, Column], Column]) -> Callable[[Column, Column], Column]:
-        def step(state: Column, span: Column) -> Column:
-            stays = span["certain"] | free(state["at"], span)
-            kept = F.when(stays, F.concat(state["kept"], F.array(span))).otherwise(state["kept"])
-            return F.struct(at(state["at"], span, stays).alias("at"), kept.alias("kept"))
+    def kept(spans: Column, states: Column, free: Callable[[Column, Column], Column]) -> Column:
+        tried = F.zip_with(spans, states, lambda s, at: F.struct(s.alias("span"), (s["certain"] | free(at, s)).alias("stays")))
+        return F.filter(tried, lambda t: t["stays"])["span"]
 
-        return step
+    def clear_behind(spans: Column) -> Column:
+        states = running(spans, (1 << 31) - 1, lambda at, s: F.when(s["certain"], F.least(at, s["start"])).otherwise(at))
+        return kept(spans, states, lambda at, s: s["end"] <= at)
 
-    back = walk(lambda at, s: s["end"] <= at, lambda at, s, _: F.when(s["certain"], F.least(at, s["start"])).otherwise(at))
-    ahead = walk(lambda at, s: s["start"] >= at, lambda at, s, stays: F.when(stays, F.greatest(at, s["end"])).otherwise(at))
-    left = F.aggregate(F.reverse(F.array_sort(spans)), state((1 << 31) - 1), back)["kept"]
-    return F.aggregate(F.reverse(left), state(0), ahead)["kept"]
+    def clear_ahead(spans: Column) -> Column:
+        ends = lambda at, s: F.when(s["certain"] | (s["start"] >= at), F.greatest(at, s["end"])).otherwise(at)
+        return kept(spans, running(spans, 0, ends), lambda at, s: s["start"] >= at)
+
+    return given(F.reverse(given(F.reverse(F.array_sort(spans)), clear_behind)), clear_ahead)
 
 
 def find(texts: DataFrame, detector: Detector) -> DataFrame:
@@ -235,38 +281,52 @@ def find(texts: DataFrame, detector: Detector) -> DataFrame:
     are, save any with these two names.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = texts.withColumn("certain", certain_spans(text))
-    if detector.threshold is None:
-        return found.withColumn("spans", F.col("certain"))
-    seen = F.transform(proposals(text), lambda p: F.struct(p["start"], F.lit(False).alias("certain"), p["kind"], p["end"], features(p).alias("seen")))
-    accepted = F.filter(seen, lambda p: F.round(detector.score(p["seen"]), 6) >= detector.threshold)
-    accepted = F.transform(accepted, lambda p: F.struct(*(p[c].alias(c) for c in ("start", "certain", "kind", "end"))))
-    certain = F.transform("certain", lambda c: F.struct(c["start"].alias("start"), F.lit(True).alias("certain"), c["kind"].alias("kind"), c["end"].alias("end")))
-    spans = F.when(F.size("accepted") == 0, F.col("certain")).otherwise(
-        F.concat(*(
+
+    def accepted() -> Column:
+        seen = F.transform(proposals(text), lambda p: F.struct(p.alias("p"), features(p).alias("seen")))
+        fine = F.filter(seen, lambda s: F.round(detector.score(s["seen"]), 6) >= detector.threshold)["p"]
+        return F.transform(fine, lambda p: sortable(p, False))
+
+    def sortable(span: Column, certain: bool) -> Column:
+        return F.struct(span["start"].alias("start"), F.lit(certain).alias("certain"), span["kind"].alias("kind"), span["end"].alias("end"))
+
+    def by_kind(spans: Column) -> Column:
+        return F.concat(*(
             F.transform(
-                F.filter(fitting(F.concat(certain, F.col("accepted"))), lambda s: s["kind"] == kind),
+                F.filter(spans, lambda s: s["kind"] == kind),
                 lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
             )
             for kind in KINDS
         ))
-    )
-    return found.withColumn("accepted", accepted).withColumn("spans", spans).drop("accepted")
+
+    def all_spans(certain: Column) -> Column:
+        if detector.threshold is None:
+            return certain
+        joined = lambda more: given(fitting(F.concat(F.transform(certain, lambda c: sortable(c, True)), more)), by_kind)
+        return given(accepted(), lambda more: F.when(F.size(more) == 0, certain).otherwise(joined(more)))
+
+    found = given(certain_spans(text), lambda c: F.struct(c.alias("certain"), all_spans(c).alias("spans")))
+    others = [F.col("row")[c].alias(c) for c in texts.columns if c.lower() not in ("certain", "spans")]
+    return texts.select(F.struct("*").alias("row"), found.alias("found")).select(*others, "found.certain", "found.spans")
 
 
 def redact(texts: DataFrame, detector: Detector) -> DataFrame:
-    """``texts`` with each span of personal data replaced by its kind in angle brackets, as ``<email>``."""
+    """``texts`` with each span of personal data replaced by its kind in angle brackets, as ``<email>``.
+
+    All other columns stay as they are, whatever their names.
+    """
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def replace(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.concat(state["text"], before, F.lit("<"), span["kind"], F.lit(">"))
-        inside = span["start"] < state["at"]  # of a span that is replaced already
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(inside, state["text"]).otherwise(new).alias("text"))
+    def replaced(spans: Column, parts: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            new = F.concat(cut(parts, at, span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= at, new).otherwise("")  # else inside one that is replaced already
+
+        pieces = F.zip_with(spans, running(spans, 0, lambda at, s: F.greatest(at, s["end"])), piece)
+        return F.concat(F.array_join(pieces, ""), cut(parts, F.array_max(spans["end"]), F.length(text)))
 
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(by_place, start, replace)
-    rest = F.substring(text, done["at"] + 1, F.length(text))
-    new = F.when(F.size("spans") > 0, F.concat(done["text"], rest)).otherwise(text)
-    return find(texts, detector).withColumn("text", new).select(texts.columns)
+    new = given(by_place, lambda spans: given(parts_of(text), lambda parts: replaced(spans, parts)))
+    new = F.when(F.size("spans") > 0, new).otherwise(text)
+    found = find(texts.select(F.struct("*").alias("row"), "text"), detector)
+    return found.select(*(new.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in texts.columns))

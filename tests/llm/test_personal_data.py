@@ -39,6 +39,7 @@ def test_certain_spans(spark):
     ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(1, 25))) for _ in range(400)]
     texts += [None, "", "9" * 40_000, "1 " * 20_000, "a" * 60_000, "a@b.c" * 300, "+1" + " " * 30_000]
+    texts += ["12,345;" * 100_000, "é 1.2.3.4 a@b.co," * 5_000]  # many matches in one text
     rows = spark.createDataFrame([(t, 7) for t in texts], "text string, spans int")
     for row in find(rows, Detector()).collect():
         assert [tuple(s) for s in row["certain"]] == plain(row["text"]), (row["text"] or "")[:200]
@@ -70,6 +71,17 @@ def test_redaction(spark):
     assert [r["text"] for r in texts] == ["write to <email>, or <phone>.", "clean é", None, ""]
 
 
+def test_redaction_of_many_spans_keeps_other_columns(spark):
+    text = "é 1.2.3.4 or a@b.co," * 20_000 + "x" * 3_000 + "1.2.3.4" + "y" * 2_500
+    rows = spark.createDataFrame([(1, text, "s", "c", "a")], "doc_id int, text string, spans string, certain string, accepted string")
+    for detector in (Detector(), Detector((), 1.0)):
+        row = redact(rows, detector).first()
+        assert row.asDict() == {
+            "doc_id": 1, "spans": "s", "certain": "c", "accepted": "a",
+            "text": "é <ip> or <email>," * 20_000 + "x" * 3_000 + "<ip>" + "y" * 2_500,
+        }
+
+
 def test_no_texts(spark):
     none = spark.createDataFrame([], "text string")
     assert learn(none) == Detector() and find(none, Detector()).count() == 0

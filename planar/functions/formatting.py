@@ -1,10 +1,10 @@
 """Number and geometry text formatting.
 
 Well-known text needs each coordinate in plain decimal notation with the
-fewest digits that read back as the same double.  The JVM's
-``Double.toString`` is not always shortest on Java 17, so the digits come from
-NumPy's shortest round-trip formatter inside an Arrow-batched pandas UDF.  The
-UDF only formats finished coordinates; all geometry stays in Spark.
+fewest digits that read back as the same double.  ``Double.toString`` on the
+JVM is not always shortest, so a number is rounded to ever more places until
+it reads back.  Only numbers that need over 15 digits or six places go to
+NumPy's shortest formatter, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -24,8 +24,23 @@ def format_plain(value: float) -> str:
 
 
 @F.pandas_udf(StringType())
-def plain_decimal(values: pd.Series) -> pd.Series:
-    return values.map(format_plain)
+def _long_decimal(values: pd.Series) -> pd.Series:
+    texts, given = pd.Series([None] * len(values), dtype=object), values.notna().to_numpy()
+    texts[given] = [format_plain(v) for v in values[given]]
+    return texts
+
+
+def plain_decimal(value: Column) -> Column:
+    """The shortest plain decimal of a double; null for null.
+
+    No two decimals of up to 15 digits are the same double, so the first that reads back is the shortest.
+    """
+    short = [F.when(value == 0, F.regexp_replace(value.cast("string"), r"\.0$", ""))]
+    for places in range(7):
+        rounded = value.try_cast(f"decimal(22,{places})")
+        short.append(F.when((F.abs(value) < 10.0 ** (15 - places)) & (rounded.cast("double") == value), rounded.cast("string")))
+    found = F.coalesce(*short)
+    return F.coalesce(found, _long_decimal(F.when(found.isNull(), value)))
 
 
 def wkt_point(x: Column, y: Column) -> Column:

@@ -19,10 +19,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from planar.functions.geometry import all_finite, normalize_zero
-from planar.operators import hull_kernel
-from planar.session import ship_package
+from planar.operators import grid, hull_kernel, joins
+from planar.session import cut_lineage, ship_package
 
 # Directions of the eight extremes, counter-clockwise from "lowest": (a, b) means maximise a*x + b*y.
 _DIRECTIONS = [(0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1)]
@@ -249,27 +250,36 @@ def _deep_inside(points: DataFrame, delta: float):
 def hull_band(points: DataFrame, hull: DataFrame, delta: float, cols: list[str]) -> DataFrame:
     """Rows within ``delta`` of the hull boundary (every usable point is inside the hull).
 
-    Points deep inside the extreme-point polygon are dropped by a built-in
-    filter first; only the rest are compared with the hull's edges.  Distance
-    to an edge segment: perpendicular distance when the projection falls on
-    the segment, else the distance to the nearer end, compared as squares.
+    Points deep inside the extreme-point polygon are dropped by a built-in filter first.
+    Each other location meets only the edges whose box, wider by ``delta``, holds it: the
+    boxes of a convex ring hardly overlap, so these are few however many edges there are.
+    From inside, the nearest of the edges' lines is as far as the boundary.  Distances
+    compare exactly: rounded squares decide where they clearly differ, and fractions
+    where they nearly tie.
     """
-    edges = hull_edges(hull).select("ax", "ay", "bx", "by")
-    usable = points.where(all_finite("x", "y"))
-    pts = usable.where(~_deep_inside(usable, delta)).select(*cols)
-    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
-    px, py = F.col("x") - F.col("ax"), F.col("y") - F.col("ay")
-    qx, qy = F.col("x") - F.col("bx"), F.col("y") - F.col("by")
-    length2 = dx * dx + dy * dy
-    dot = px * dx + py * dy
-    cross = dx * py - dy * px
-    d2 = F.lit(float(delta) * float(delta))
-    near = (
-        ((length2 > 0) & (dot >= 0) & (dot <= length2) & (cross * cross <= d2 * length2))
-        | (px * px + py * py <= d2)
-        | (qx * qx + qy * qy <= d2)
+    ship_package(points.sparkSession)
+    delta = float(delta)
+    reach = lambda c: F.lit(delta) + F.abs(c) * _MARGIN  # rounding can only widen a box
+    sides = {"x": ("ax", "bx"), "y": ("ay", "by")}
+    edges = hull_edges(hull).select(
+        F.struct("ax", "ay", "bx", "by").alias("edge"),
+        *((F.least(*ends) - reach(F.least(*ends))).alias(f"{c}min") for c, ends in sides.items()),
+        *((F.greatest(*ends) + reach(F.greatest(*ends))).alias(f"{c}max") for c, ends in sides.items()),
     )
-    # The hull is the result of an aggregation; its size is checked before broadcasting.
-    n_edges = edges.count()
-    edges = F.broadcast(edges) if n_edges <= 100_000 else edges
-    return pts.join(edges, near, "left_semi")
+    edges = cut_lineage(edges, "hull-edges")
+    usable = points.where(all_finite("x", "y"))
+    pts = usable.where(~_deep_inside(usable, delta))
+    places = grid.point_boxes(pts.select("x", "y").distinct())
+    met = joins.box_join(edges, places, "edge", "x", ["y"], target_levels=[0])
+    near = met.where(_within(*(F.col(f"query_id.{c}") for c in ("ax", "ay", "bx", "by")), "target_id", "y", F.lit(delta)))
+    near = near.select(F.col("target_id").alias("x"), "y").distinct()
+    return pts.select(*cols, F.struct("x", "y").alias("_place")).join(
+        near.select(F.struct("x", "y").alias("_place")), "_place", "left_semi"
+    ).select(*cols)
+
+
+@F.pandas_udf(BooleanType())
+def _within(
+    ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series, x: pd.Series, y: pd.Series, delta: pd.Series
+) -> pd.Series:
+    return pd.Series(hull_kernel.within_of_line(*(c.to_numpy() for c in (ax, ay, bx, by, x, y, delta))))

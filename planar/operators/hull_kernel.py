@@ -36,6 +36,25 @@ def turn(ax: float, ay: float, bx: float, by: float, cx: float, cy: float, dx: f
     return (exact > 0) - (exact < 0)
 
 
+def within_of_line(*columns: np.ndarray) -> np.ndarray:
+    """Whether each point is within delta of the line through a and b, for columns ``ax, ay, bx, by, x, y, delta``.
+
+    Where a and b are one, so is the line: such rows are true.
+    """
+    ax, ay, bx, by, x, y, delta = columns
+    dx, dy = bx - ax, by - ay
+    l, r = dx * (y - ay), dy * (x - ax)
+    cross, error = np.abs(l - r), 4 * _EPS * (np.abs(l) + np.abs(r))
+    limit = delta * np.hypot(dx, dy)
+    slack = error + 16 * _EPS * limit
+    within = cross < limit
+    for i in np.flatnonzero(~(np.abs(cross - limit) > slack)):
+        ax, ay, bx, by, x, y, delta = (Fraction(float(c[i])) for c in columns)
+        dx, dy = bx - ax, by - ay
+        within[i] = (dx * (y - ay) - dy * (x - ax)) ** 2 <= delta**2 * (dx**2 + dy**2)
+    return within
+
+
 def unique_points(xs: np.ndarray, ys: np.ndarray) -> list[tuple[float, float]]:
     """Distinct points sorted by x, then y (with -0.0 folded into 0.0)."""
     if len(xs) == 0:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from planar.functions.formatting import format_plain, plain_decimal
 from planar.operators import filters, hull, joins, pairs, union
 
 BOX = "xmin double, ymin double, xmax double, ymax double"
@@ -102,6 +105,39 @@ def test_hull_band(spark):
     assert sorted(r.point_id for r in band.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_hull_band_settles_near_ties(spark):
+    # A ring of many corners, and points that are within reach of an edge by less than rounding shows.
+    rng = random.Random(8)
+    ring = [(round(1e4 * math.cos(i / 50), 1), round(1e4 * math.sin(i / 50), 1)) for i in range(314)]
+    inner = [(rng.uniform(-7e3, 7e3), rng.uniform(-7e3, 7e3)) for _ in range(200)]
+    inner += [(x * (1 - r), y * (1 - r)) for x, y in ring for r in (5e-4, 1e-3, 2e-3)]
+    inner += [(x, y) for x, y in inner[-40:]]
+    pts = points_df(spark, ring + inner)
+    corners = [(Fraction(r.x), Fraction(r.y)) for r in hull.convex_hull(pts).orderBy("seq").collect()]
+
+    def least_square(x, y):
+        return min(
+            ((bx - ax) * (y - ay) - (by - ay) * (x - ax)) ** 2 / ((bx - ax) ** 2 + (by - ay) ** 2)
+            for (ax, ay), (bx, by) in zip(corners, corners[1:] + corners[:1])
+        )
+
+    squares = {r.point_id: least_square(Fraction(r.x), Fraction(r.y)) for r in pts.collect()}
+    tie = math.sqrt(sorted(squares.values())[len(squares) // 2])
+    for delta in (tie, math.nextafter(tie, 0), math.nextafter(tie, 1e9), 0.0):
+        band = hull.hull_band(pts, hull.convex_hull(pts), delta, ["point_id"])
+        expected = sorted(i for i, square in squares.items() if square <= Fraction(delta) ** 2)
+        assert sorted(r.point_id for r in band.collect()) == expected
+    assert "NestedLoop" not in band._jdf.queryExecution().toString()
+
+
+def test_plain_decimals(spark):
+    rng = random.Random(9)
+    values = [0.0, -0.0, 0.1, 1e-6, 1.5e-7, 1e-300, 2e23, 1e15, 123456789012345680.0, 2.0**53, -0.25, 0.1 + 0.2, 999999999.999999, 1e308, None]
+    values += [round(rng.uniform(-1e6, 1e6), rng.randrange(9)) for _ in range(2000)] + [rng.uniform(-1, 1) for _ in range(200)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal(F.col("v")).alias("text")).collect()
+    assert [r.text for r in rows] == [format_plain(r.v) for r in rows]
+
+
 def test_hull_measures(spark):
     h = hull.convex_hull(points_df(spark, [(0, 0), (4, 0), (4, 3), (0, 3), (1, 1)]))
     r = hull.hull_measures(h).collect()[0]

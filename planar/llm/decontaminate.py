@@ -254,10 +254,13 @@ def find_passages(
 def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``documents`` with the benchmark's passages cut out of ``text``; a line break marks each cut.
 
-    Texts without a passage stay as they are, null and empty ones too.
+    Texts without a passage stay as they are, null and empty ones too, and so do all other
+    columns, whatever their names.
     """
-    found = find_passages(documents, benchmark, window, cut=True)
-    return found.withColumn("text", F.coalesce("found.rest", "text")).select(documents.columns)
+    others = F.struct(*(c for c in documents.columns if c != "text")) if len(documents.columns) > 1 else F.lit(None)
+    found = find_passages(documents.select(others.alias("others"), "text"), benchmark, window, cut=True)
+    text = F.coalesce("found.rest", "text").alias("text")
+    return found.select(*(text if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

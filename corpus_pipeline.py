@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the one before it kept, and its result is written
 before the next one reads it, so a lost executor costs no more than its stage.
+
+Documents need the columns ``doc_id, text, lang, n_chars``.  Others are handed on as they are,
+whatever their names, until packing.  Ids may be null or repeated: no stage but packing reads
+them, and that one keeps them.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,15 +21,22 @@ from planar.session import cut_lineage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language has half the weight.
 
-    Fills in missing languages.  The model learns from the languages that are given.
+    Null and empty texts have no letter.  Fills in missing languages.  The model learns from
+    the languages that are given; without any, no document stays.
     """
-    found = language_id.identify(docs, language_id.learn(docs, vocabulary("piece_bpe_32k.model")))
+    model = language_id.learn(docs, vocabulary("piece_bpe_32k.model"))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    found = language_id.identify(docs.select(others, "text"), model)
     kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    new = {"text": F.col("text"), "lang": F.coalesce("others.lang", "lang_pred").alias("lang")}
+    return kept.select(*(new[c] if c in new else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their runs of five words, keep one; also of repeated rows and those without an id."""
+    """Of documents that share most of their runs of five words, keep one; also of repeated rows and those without an id.
+
+    Null texts, and those without words, are like no other and all stay.
+    """
     rows = docs.select(F.struct("*").alias("row")).withColumn("doc_id", F.monotonically_increasing_id())
     rows = cut_lineage(rows, "numbered")  # so that each row keeps its number
     groups = shingle_join.similar_documents(rows.select("doc_id", "row.text"), width=5, percent=80)
@@ -33,19 +44,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the benchmark's passages out of the texts."""
+    """Cut the benchmark's passages out of the texts; null texts stay null."""
     clean = decontaminate.remove_passages(docs, table(spark, folder, "benchmark"))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace addresses, card numbers and telephone numbers by their kind."""
+    """Replace addresses, card numbers and telephone numbers by their kind; null texts stay null."""
     clean = personal_data.redact(docs, personal_data.learn(docs))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 4,096."""
+    """Place the documents' tokens in sequences of 4,096; a null text is one closing token."""
     return packing.pack(docs, vocabulary())
 
 

@@ -167,7 +167,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     texts = documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # In small parts, as the sets take several times the memory of the texts.
+        for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, whole.num_rows, 1000)):
             sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
             nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 if len(s) else None for s in sets]
             keys = [block_keys(s, percent).view("i8") if len(s) else None for s in sets]

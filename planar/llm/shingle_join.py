@@ -30,11 +30,9 @@ from planar.session import cut_lineage, ship_package
 #: Sizes are dealt into classes that grow by this factor.
 CLASS_GROWTH = 1.5
 
-#: Pairs that may differ in fewer shingles than this get twice the blocks they need, so that
-#: some block with shingles always agrees.  Other sets are brought together in at most
-#: ``MOST_BLOCKS`` of their blocks.  A linked pair differs in all of these less than once in
-#: a thousand million cases, as its differences fall on blocks by chance.
-FEW_DIFFER, MOST_BLOCKS = 24, 48
+#: Sets that may differ in fewer shingles than this from others get more blocks than they
+#: need, as many of theirs may be empty.
+FEW_DIFFER = 24
 
 #: Points that small components fill a task with, and the most that a task gets.
 POINTS, MOST_POINTS = 2000, 12_000
@@ -87,11 +85,18 @@ def class_end(number: int) -> int:
     return size
 
 
+def most_different(total: int, percent: int) -> int:
+    """How many shingles are at most in only one of two linked sets of ``total`` or fewer in sum."""
+    return (100 - percent) * total // (100 + percent)
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of the counts in each block of the set's groups, for every size class that it can have links in.
+    """Hashes of the counts in the set's fullest blocks, for every size class that it can have links in.
 
-    A linked pair meets in the class of its larger set.  Blocks without a shingle give no
-    key.  The few small sets that fill no more blocks than may differ share a key of their class.
+    A linked pair meets in the class of its larger set.  If it may differ in ``n`` shingles, no
+    more than ``n`` blocks differ.  Both sets order their blocks alike, by content and the fullest
+    first, so among the first ``n + 1`` of each that hold a shingle is one that both have.  Sets
+    that fill no more than ``n`` blocks also share a key of their class.
     """
     keys = []
     own = size_class(len(shingles))
@@ -99,16 +104,17 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         if number > own and 100 * len(shingles) < percent * class_end(own):
             break  # too small for any set of the next class
         largest = class_end(number) - 1
-        differ = 2 * largest - 2 * int(least_shared(2 * largest, percent))
-        blocks = np.uint64(2 * differ + 2 if differ < FEW_DIFFER else differ + 1)
+        most = most_different(2 * largest, percent)
+        blocks = np.uint64(2 * most + 2 if most < FEW_DIFFER else 6 * (most + 1) // 5)
         block = shingles % blocks
         order = np.argsort(block, kind="stable")
         firsts = np.flatnonzero(np.diff(block[order], prepend=blocks))
         counts = np.add.reduceat(mixed(shingles[order] >> np.uint64(16)), firsts)  # the same for equal counts only
-        named = block[order][firsts]
-        full = mixed(counts + named * MIX + np.uint64(number))[named < MOST_BLOCKS]
-        keys.append(full)
-        if len(named) <= differ < FEW_DIFFER:
+        filled = np.diff(firsts, append=len(shingles))
+        full = mixed(counts + block[order][firsts] * MIX + np.uint64(number))
+        differ = most_different(len(shingles) + min(largest, 100 * len(shingles) // percent), percent)
+        keys.append(full[np.lexsort((full, -filled))[: differ + 1]])
+        if len(full) <= differ:
             keys.append(mixed(np.array([number], "u8")))
     return np.unique(np.concatenate(keys))
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from planar.llm import shingle_join
@@ -57,3 +58,13 @@ def test_odd_rows(spark):
         map(str, [(5, 1, 5), (5, 1, 5), (None, 1, 5), (7, 1, 5), (None, 0, None)])
     )
     assert similar_documents(documents.limit(0)).count() == 0
+
+
+def test_linked_sets_meet_wherever_they_differ():
+    whole = np.unique(np.random.default_rng(1).integers(0, 2**64, 600, "u8"))
+    keys = set(shingle_join.block_keys(whole, 80).tolist())
+    for blocks in range(100, 300):
+        # One shingle less in each of the first hundred blocks, for any number of blocks.
+        _, first = np.unique(whole % np.uint64(blocks), return_index=True)
+        part = np.delete(whole, first[:100])
+        assert keys & set(shingle_join.block_keys(part, 80).tolist())

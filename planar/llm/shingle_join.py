@@ -173,11 +173,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     texts = documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = set()  # a set's keys are given once in a task, however many copies it has
         # In small parts, as the sets take several times the memory of the texts.
         for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, whole.num_rows, 1000)):
             sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
             nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 if len(s) else None for s in sets]
-            keys = [block_keys(s, percent).view("i8") if len(s) else None for s in sets]
+            keys = []
+            for node, shingles in zip(nodes, sets):
+                keys.append(None if node is None or node in told else block_keys(shingles, percent).view("i8"))
+                told.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "node", "keys"],
@@ -185,7 +189,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     # Equal sets are one node from here on, however many documents have them.
     table = cut_lineage(texts.mapInArrow(keys_of, "doc_id long, n_shingles long, node long, keys array<long>"), "shingle-keys")
-    met = table.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
+    # Dealt by key once, for finding the shared ones and for linking their nodes.
+    met = table.where("node IS NOT NULL").select("node", F.explode("keys").alias("key")).where("key IS NOT NULL").repartition("key")
     shared = met.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     rough = connected_components(met.join(shared.select("key", "least"), "key").where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")))
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planar.session import cut_lineage
@@ -208,40 +208,53 @@ def grown(node: JavaObject) -> float | tuple:
     return list(FEATURES)[split.featureIndex()], float(split.threshold()), grown(node.leftChild()), grown(node.rightChild())
 
 
-def learn(texts: DataFrame, sample: int = 20_000, per_text: int = 100, precision: float = 0.995) -> Detector:
-    """Grow trees on the first ``per_text`` proposals of about ``sample`` randomly drawn texts.
+def judged(texts: DataFrame) -> DataFrame:
+    """Every proposal in ``texts`` that the strict rules settle: its ``label``, 1 if right and 0 if wrong, and its features.
 
     A proposal is right if it overlaps a certain span of its kind, and wrong if it overlaps
-    one of another kind, or has all of its kind's format and fails the kind's check.  The
-    others teach nothing.  The threshold is the lowest at which ``precision`` of the proposals
-    above it are right, among a third kept back from learning.  Without such a threshold,
-    or examples of both sorts, the certain spans stay alone.
+    one of another kind, or has all of its kind's format and fails the kind's check.
     """
-    texts = texts.select("text").where("text IS NOT NULL")
-    rows = texts.count()
-    if not rows:
-        return Detector()
-    text = F.col("text")
+    text, none = F.col("text"), f"struct<{','.join(f'{name}:double' for name in FEATURES)}>"
+
+    def rows(spans: Column, at: str, failed: Callable[[Column], Column], seen: Callable[[Column], Column]) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s[at].alias("at"), s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            failed(s).alias("failed"), seen(s).alias("seen"),
+        ))
 
-    def with_met(certain: Column) -> Column:
-        """Proposals with the kinds of the certain spans that they overlap."""
-        met = lambda p: F.filter(certain, lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))["kind"]
-        return F.transform(F.slice(proposals(text), 1, per_text), lambda p: F.struct(p.alias("p"), met(p).alias("met")))
+    certain = rows(certain_spans(text), "start", lambda s: F.lit(False), lambda s: F.lit(None).cast(none))
+    proposed = rows(proposals(text), "end", lambda p: p["kind"].isin("ip", "card") & p["value"].rlike("^[0-9][0-9. -]*$"), features)
+    spans = texts.withColumn("row", F.monotonically_increasing_id()).select("row", F.inline(F.concat(certain, proposed)))
+    # Certain spans of one kind don't overlap: the last one that starts before a proposal's end reaches farthest.
+    before = Window.partitionBy("row").orderBy("at", F.col("seen").isNull())
+    reach = {kind: F.max(F.when(F.col("seen").isNull() & (F.col("kind") == kind), F.col("end"))).over(before) for kind in KINDS}
+    met = F.array(*(F.when(end > F.col("start"), kind) for kind, end in reach.items()))
+    found = spans.withColumn("met", F.array_compact(met)).where("seen IS NOT NULL")
+    label = F.when(F.array_contains("met", F.col("kind")), 1.0).when((F.size("met") > 0) | F.col("failed"), 0.0)
+    return found.select(label.alias("label"), "seen.*").where("label IS NOT NULL")
 
-    found = texts.sample(min(1.0, sample / rows), seed=1).select(F.inline(given(certain_spans(text), with_met)))
-    failed = F.col("p.kind").isin("ip", "card") & F.col("p.value").rlike("^[0-9][0-9. -]*$")
-    label = F.when(F.array_contains("met", F.col("p.kind")), 1.0).when((F.size("met") > 0) | failed, 0.0)
-    examples = found.select(label.alias("label"), features(F.col("p")).alias("seen")).where("label IS NOT NULL")
-    examples = cut_lineage(examples.select("label", "seen.*", (F.rand(2) < 1 / 3).alias("kept_back")).coalesce(4), "proposals")
+
+def learn(texts: DataFrame, precision: float = 0.995) -> Detector:
+    """Grow trees on all proposals in ``texts`` that the strict rules settle; the others teach nothing.
+
+    The threshold is the lowest at which ``precision`` of the proposals above it are right,
+    among a third kept back from learning.  Without such a threshold, or examples of both
+    sorts, the certain spans stay alone.
+    """
+    examples = judged(texts.select("text").where("text IS NOT NULL")).withColumn("kept_back", F.rand(2) < 1 / 3)
+    # Proposals that look the same are one example with their number as its weight.
+    examples = examples.groupBy("label", "kept_back", *FEATURES).agg(F.count("*").cast("double").alias("n"))
+    examples = cut_lineage(examples, "proposals")
     learning = examples.where("NOT kept_back")
     if learning.select("label").distinct().count() < 2:
         return Detector()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learning)
-    model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(vectors)
+    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(vectors)
     trees = tuple((float(w), grown(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees))
     # Small trees give few different scores.
     score = F.round(Detector(trees).score(F.struct(*FEATURES)), 6)
-    steps = examples.where("kept_back").groupBy(score.alias("score")).agg(F.sum("label"), F.count("*")).orderBy(F.desc("score"))
+    right = F.sum(F.col("label") * F.col("n"))
+    steps = examples.where("kept_back").groupBy(score.alias("score")).agg(right, F.sum("n")).orderBy(F.desc("score"))
     threshold, right, total = None, 0, 0
     for score, more_right, more in steps.collect():
         right, total = right + more_right, total + more

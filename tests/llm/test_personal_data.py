@@ -58,6 +58,14 @@ def test_trees_add_what_looks_alike(spark):
     assert found["a plain text of 12 words"]["spans"] == []
 
 
+def test_trees_learn_from_every_proposal(spark):
+    text = "build 10.20.999.4 is out, " * 150 + "call +1 (234) 555-0100 now, " * 150
+    rows = spark.createDataFrame([(text,), (None,)], "text string")
+    counts = personal_data.judged(rows.where("text IS NOT NULL")).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in counts} == {0.0: 150, 1.0: 150}
+    assert learn(rows).trees
+
+
 def test_fitting_spans(spark):
     spans = [(0, True, "ip", 5), (3, False, "card", 8), (8, False, "card", 12), (10, False, "phone", 15), (15, False, "phone", 21), (20, True, "email", 30)]
     kind = "array<struct<start:int,certain:boolean,kind:string,end:int>>"

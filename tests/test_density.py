@@ -73,3 +73,11 @@ def test_an_empty_table_has_no_cells(spark, tmp_path):
     jobs.index_points(spark.createDataFrame([], "point_id long, x double, y double"), str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/cells").count() == 0
     assert jobs.indexed_range_query(spark, str(tmp_path), (0.0, 0.0, 1.0, 1.0)).columns == ["point_id", "x", "y"]
+
+
+def test_only_crowded_cells_are_counted_further(spark):
+    rng = random.Random(5)
+    points = spark.createDataFrame([(rng.uniform(-1e6, 1e6), rng.uniform(-1e6, 1e6)) for _ in range(2000)], "x double, y double")
+    counts = jobs.density.cell_counts(points.select(jobs.density.deepest_cell("x", "y").alias("cell")), 100)
+    assert counts.count() < 2000
+    assert {r["total"] for r in counts.where("cell.level <= 12").groupBy("cell.level").agg({"n": "sum"}).toDF("level", "total").collect()} == {2000}

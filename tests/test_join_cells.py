@@ -21,3 +21,15 @@ def test_join_cells_follow_the_unit_of_the_coordinates(spark, data_root):
     cell = grid.fitted_cell(small_windows)
     fullest = small_points.groupBy(F.floor(F.col("x") / cell), F.floor(F.col("y") / cell)).count().agg(F.max("count")).first()[0]
     assert fullest < 0.05 * points.count()
+
+
+def test_points_stay_where_they_are_for_few_boxes(spark):
+    points = [(i % 40, float(i % 40), 0.5) for i in range(80)]
+    boxes = [(3.0, 0.0, 4.0, 1.0), (3.5, 0.0, 4.0, 1.0), (10.0, -5000.0, 20.0, 5000.0), (30.0, 0.5, 30.0, 0.5)]
+    table = spark.createDataFrame(points, "id int, x double, y double")
+    covers = spark.createDataFrame(boxes, "xmin double, ymin double, xmax double, ymax double")
+    inside = lambda p: any(a <= p[1] <= c and b <= p[2] <= d for a, b, c, d in boxes)
+    for how, wanted in (("left_semi", True), ("left_anti", False)):
+        found = grid.points_meeting_boxes(table, covers, how)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == sorted(p for p in points if inside(p) == wanted)

@@ -2,7 +2,7 @@
 
 import random
 
-from planar.operators import union
+from planar.operators import components, union
 from planar.operators.components import connected_components
 
 
@@ -51,3 +51,22 @@ def test_boxes_in_a_dense_place_have_few_shared_sides(spark):
             if min(width, height) == 0 < max(width, height):
                 expected.add((i, j))
     assert len(found) == len(expected) < 4 * len(bricks) and {(max(r), min(r)) for r in map(tuple, found)} == expected
+
+
+def test_stars_are_told_from_other_components(spark):
+    links = [(2, 1), (3, 1), (12, 11), (13, 12), (22, 21), (23, 21), (23, 22), (31, 30)]
+    table = components.with_stars(spark.createDataFrame(links, "a long, b long"))
+    assert sorted((r["a"], r["b"]) for r in table.where("done").collect()) == [(2, 1), (3, 1), (31, 30)]
+    assert table.count() == len(links)
+
+
+def test_places_on_rings_of_all_lengths(spark):
+    rings, edges = {}, []
+    for n in (1, 2, 3, 4, 7, 16, 33):
+        first = len(edges)
+        for i in range(n):
+            at = (i + 2) % n  # the ring starts at its lowest point
+            edges.append((first + i, first + (i + 1) % n, float(n), float(at)))
+            rings[first + i] = (at, n)
+    table = spark.createDataFrame(edges, "id long, nxt long, kx double, ky double")
+    assert {r["id"]: (r["seq"], r["n"]) for r in union._ring_places(table).collect()} == rings

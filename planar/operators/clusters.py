@@ -2,7 +2,8 @@
 
 All points of a cell are neighbours.  So a cell with enough points has core points only, and
 nobody counts their neighbours; a cell's core points are one node when clusters are linked.
-Only the few points of other cells are compared with those of the cells around them.
+Only the few points of other cells are compared with those around them, which they meet in
+blocks of cells: a point is copied to the few blocks within reach, not to every cell there.
 """
 
 from __future__ import annotations
@@ -17,17 +18,31 @@ from planar.operators.components import connected_components
 from planar.session import cut_lineage
 
 CELL = ["cx", "cy"]
+BLOCK = ["bx", "by"]
 
 
 def square(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)
 
 
+def block(cell: Column, reach: int) -> Column:
+    """The block, about ``2 * reach`` cells wide, that holds a cell, on one axis."""
+    return normalize_zero(F.rint(cell / (2.0 * reach)))
+
+
+def in_blocks(rows: DataFrame, reach: int) -> DataFrame:
+    """Each row with its own block of cells."""
+    return rows.withColumns({b: block(F.col(c), reach) for b, c in zip(BLOCK, CELL)})
+
+
 def around(rows: DataFrame, reach: int) -> DataFrame:
-    """Each row once for its own cell and for every cell up to ``reach`` steps away on either axis."""
-    for axis in CELL:
-        near = F.array_distinct(F.array(*(F.col(axis) + i for i in range(-reach, reach + 1))))  # far out, steps round off
-        rows = rows.withColumn(axis, F.explode(near))
+    """Each row once for every block with cells up to ``reach`` steps away on either axis.
+
+    These are four blocks at most places, where there would be 25 cells for a reach of two.
+    """
+    for b, c in zip(BLOCK, CELL):
+        near = F.array_distinct(F.array(*(block(F.col(c) + i, reach) for i in (-reach, 0, reach))))  # far out, steps round off
+        rows = rows.withColumn(b, F.explode(near))
     return rows
 
 
@@ -48,18 +63,20 @@ def point_clusters(points: DataFrame, eps: float, min_points: int, key: str = "p
 
     def met(rows: DataFrame, others: DataFrame) -> DataFrame:
         """``rows`` with each of ``others``, as ``near``, that is a neighbour."""
-        others = others.select(*CELL, F.struct("x", "y").alias("near"))
+        others = in_blocks(others, reach).select(*BLOCK, F.struct("x", "y").alias("near"))
         close = square(F.col("x"), F.col("y"), F.col("near.x"), F.col("near.y")) <= limit
-        return around(rows, reach).join(others, CELL).where(close)
+        return around(rows, reach).drop(*CELL).join(others, BLOCK).where(close)
 
     few = own.where("NOT full").select("row", "x", "y", *CELL)
-    core = met(few, own).groupBy("row").agg((F.count("*") >= min_points).alias("core")).where("core")
-    own = cut_lineage(own.join(core, "row", "left").withColumn("is_core", F.col("full") | F.col("core").isNotNull()), "core-points")
+    # Most scattered points have no neighbour but themselves, so they need no second search.
+    counts = met(few, own).groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
+    own = own.join(counts, "row", "left").withColumn("is_core", F.col("full") | F.coalesce(F.col("n") >= min_points, F.lit(False)))
+    own = cut_lineage(own.select("row", "key", "x", "y", *CELL, "is_core", F.col("n").isNull().alias("alone")), "core-points")
 
     clusters = linked_cells(own.where("is_core"), reach, limit)
     cores = own.where("is_core").join(clusters, CELL)
     # One task need not see all neighbours of a point: the least name is kept on the way.
-    border = met(own.where("NOT is_core").select("row", "x", "y", *CELL), own.where("is_core"))
+    border = met(own.where("NOT is_core AND NOT alone").select("row", "x", "y", *CELL), own.where("is_core"))
     border = border.select("row", *(F.rint(F.col(f"near.{a}") / width).alias(c) for c, a in zip(CELL, "xy"))).distinct()
     border = border.join(clusters, CELL).groupBy("row").agg(F.min("name").alias("name"))
     others = own.where("NOT is_core").join(border, "row", "left")
@@ -80,8 +97,8 @@ def linked_cells(cores: DataFrame, reach: int, limit: float) -> DataFrame:
         F.min(F.struct("y", "x")).alias("least"), F.array(*(f(place, way) for way in ways for f in (F.min_by, F.max_by))).alias("outer"), *box
     )
     cells = cut_lineage(cells.withColumn("node", F.monotonically_increasing_id()), "core-cells")
-    there = cells.select(*CELL, *(F.col(c).alias(f"{c}_") for c in ("node", "outer", "x1", "y1", "x2", "y2")))
-    pairs = around(cells, reach).join(there, CELL).where("node < node_")
+    there = in_blocks(cells, reach).select(*BLOCK, *(F.col(c).alias(f"{c}_") for c in ("node", "outer", "x1", "y1", "x2", "y2")))
+    pairs = around(cells.drop("least"), reach).join(there, BLOCK).where("node < node_")
     gaps = [F.greatest(F.col(f"{c}1_") - F.col(f"{c}2"), F.col(f"{c}1") - F.col(f"{c}2_"), F.lit(0.0)) for c in "xy"]
     near = gaps[0] * gaps[0] + gaps[1] * gaps[1] <= limit
     touch = F.exists("outer", lambda p: F.exists("outer_", lambda q: square(p["x"], p["y"], q["x"], q["y"]) <= limit))

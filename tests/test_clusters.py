@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from planar.operators import clusters
 from planar.operators.clusters import point_clusters
 
 
@@ -39,3 +40,15 @@ def test_equals_all_pairs(spark, seed):
 
 def test_no_points(spark):
     assert point_clusters(spark.createDataFrame([], "point_id long, x double, y double"), 50.0, 5).count() == 0
+
+
+@pytest.mark.parametrize("reach", [2, 3])
+def test_cells_within_reach_meet_once_from_few_copies(spark, reach):
+    cells = spark.createDataFrame([(float(x), float(y)) for x in range(-12, 12) for y in range(-12, 12)], "cx double, cy double")
+    copies = clusters.around(cells, reach)
+    assert copies.count() < 5 * cells.count()
+    others = clusters.in_blocks(cells, reach).withColumnsRenamed({"cx": "ox", "cy": "oy"})
+    met = [tuple(r) for r in copies.join(others, clusters.BLOCK).select("cx", "cy", "ox", "oy").collect()]
+    places = range(-12, 12)
+    near = sum(abs(a - b) <= reach for a in places for b in places) ** 2
+    assert len(met) == len(set(met)) and sum(abs(a - c) <= reach and abs(b - d) <= reach for a, b, c, d in met) == near

@@ -70,3 +70,13 @@ def test_places_on_rings_of_all_lengths(spark):
             rings[first + i] = (at, n)
     table = spark.createDataFrame(edges, "id long, nxt long, kx double, ky double")
     assert {r["id"]: (r["seq"], r["n"]) for r in union._ring_places(table).collect()} == rings
+
+
+def test_neighbours_across_and_within_blocks(spark):
+    """Blocks of 16 numbers, with chains through many of them and links that stay in one."""
+    rng = random.Random(3)
+    edges = [(n, n + 1) for n in range(0, 700) if n % 97] + [(rng.randrange(1000, 3000), rng.randrange(1000, 3000)) for _ in range(900)]
+    edges += [(n + rng.randrange(16), n + rng.randrange(16)) for n in range(4000, 6000, 16) for _ in range(9)] + [(7, 7), (None, 3), (9000, 8000)]
+    found = components.connected_neighbours(spark.createDataFrame(edges, "a long, b long").repartition(5), 4).collect()
+    assert len(found) == len({r["node"] for r in found})
+    assert {tuple(r) for r in found} == labels(edges)

@@ -24,3 +24,8 @@ def test_holes_belong_to_the_polygon_around_them(spark):
         (0.0, 0.0, False): (0.0, 0.0, 4, 100.0), (2.0, 2.0, True): (0.0, 0.0, 4, 36.0),
         (3.0, 3.0, False): (3.0, 3.0, 4, 16.0), (4.0, 4.0, True): (3.0, 3.0, 4, 4.0), (10.0, 10.0, False): (10.0, 10.0, 4, 4.0),
     }
+
+
+def test_boxes_belong_to_the_polygon_they_cover(spark):
+    found = {tuple(r) for r in union.component_labels(table(spark)).select("xmin", "ymin", "xmax", "ymax", "shell_x", "shell_y").collect()}
+    assert found == {(*box, *shell) for shell, boxes in PARTS.items() for box in boxes}

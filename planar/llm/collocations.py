@@ -35,6 +35,8 @@ from planar.session import cut_lineage, ship_package
 BLOCK_BYTES, ROW_BYTES = 8_000_000, 250_000
 #: Words for each group of fingerprints that is added up together.
 GROUP_WORDS = 150_000
+#: A block's fingerprints are sorted and counted in so many parts, one after the other, to hold less at once.
+SORTED_PARTS = 8
 #: An odd number, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: What a phrase's shares come to at least, summed over all blocks, if it is frequent.
@@ -148,21 +150,23 @@ def entries(batches: Iterable[pa.RecordBatch], longest: int, least: int, bits: i
 
     A share is the part of ``least`` that the block's count reaches, in 255ths, rounded up.
     """
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
     for block, group in groupby(rows, key=lambda row: row["block"]):
-        marks = [fingerprints(r["section"], r["text"], r["again"], longest)[0] for r in group]
-        marks, counts = np.unique(np.concatenate(marks) >> np.uint64(32 - bits), return_counts=True)
-        shares = -(-np.minimum(counts, least) * WHOLE // least)
-        dealt = np.arange(1 << bits)
-        ends = np.searchsorted(marks, dealt.astype(np.uint64) << np.uint64(32), "left").tolist() + [len(marks)]
-        marks, shares = marks.astype(np.uint32), shares.astype(np.uint8)
-        spans = [(d, a, b) for d, a, b in zip(dealt.tolist(), ends, ends[1:]) if a < b]
-        yield pa.RecordBatch.from_pydict({
-            "dealt": pa.array([d for d, *_ in spans], pa.int64()),
-            "block": pa.array([block] * len(spans), pa.int64()),
-            "marks": pa.array([marks[a:b].tobytes() for _, a, b in spans], pa.binary()),
-            "shares": pa.array([shares[a:b].tobytes() for _, a, b in spans], pa.binary()),
-        })
+        found = [fingerprints(r["section"], r["text"], r["again"], longest)[0] >> np.uint64(32 - bits) for r in group]
+        for dealt in np.array_split(np.arange(1 << bits), min(SORTED_PARTS, 1 << bits)):
+            low, high = (np.uint64(int(end) << 32) for end in (dealt[0], dealt[-1] + 1))
+            marks = np.concatenate([part[(part >= low) & (part < high)] for part in found])
+            marks, counts = np.unique(marks, return_counts=True)
+            shares = (-(-np.minimum(counts, least) * WHOLE // least)).astype(np.uint8)
+            ends = np.searchsorted(marks, dealt.astype(np.uint64) << np.uint64(32), "left").tolist() + [len(marks)]
+            marks = marks.astype(np.uint32)
+            spans = [(d, a, b) for d, a, b in zip(dealt.tolist(), ends, ends[1:]) if a < b]
+            yield pa.RecordBatch.from_pydict({
+                "dealt": pa.array([d for d, *_ in spans], pa.int64()),
+                "block": pa.array([block] * len(spans), pa.int64()),
+                "marks": pa.array([marks[a:b].tobytes() for _, a, b in spans], pa.binary()),
+                "shares": pa.array([shares[a:b].tobytes() for _, a, b in spans], pa.binary()),
+            })
 
 
 def frequent(group: pd.DataFrame) -> pd.DataFrame:
@@ -230,7 +234,7 @@ def phrases_of_block(rows: pa.Table, asked: pa.Table, longest: int, bits: int) -
     ]))
     seen = np.zeros(1 << 22, bool)  # passes over most other fingerprints at little cost
     seen[wanted & np.uint64(len(seen) - 1)] = True
-    texts, found, offset = [], [], 0
+    texts, places, offset = [], [[] for _ in range(SORTED_PARTS)], 0
     for batch in rows.to_batches(max_chunksize=1):
         row = batch.to_pylist()[0]
         marks, starts, ends = fingerprints(row["section"], row["text"], row["again"], longest)
@@ -238,10 +242,15 @@ def phrases_of_block(rows: pa.Table, asked: pa.Table, longest: int, bits: int) -
         near = np.flatnonzero(seen[short & np.uint64(len(seen) - 1)])
         place = np.searchsorted(wanted, short[near])
         near = near[wanted[np.minimum(place, len(wanted) - 1)] == short[near]]
-        found.append((marks[near], starts[near] + offset, ends[near] + offset))
+        near_part = marks[near] % np.uint64(SORTED_PARTS)
+        for part, found in enumerate(places):
+            if len(at := near[near_part == part]):
+                found.append((marks[at], starts[at] + offset, ends[at] + offset))
         texts.append(row["text"])
         offset += len(row["text"])
-    marks, phrases, counts = phrase_counts(b"".join(texts), *map(np.concatenate, zip(*found)))
+    text = b"".join(texts)
+    parts = [phrase_counts(text, *map(np.concatenate, zip(*found))) for found in places if found]
+    marks, phrases, counts = (np.concatenate([part[0] for part in parts]), [p for part in parts for p in part[1]], np.concatenate([part[2] for part in parts]))
     dealt = (marks >> np.uint64(32 - bits) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(dealt, kind="stable")
     dealt = dealt[order]

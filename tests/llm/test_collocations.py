@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from planar.llm import collocations as c
 from planar.llm import queries
 
@@ -84,3 +87,18 @@ def test_long_pieces_are_cut_without_loss():
             _, starts, ends = c.fingerprints("en", row, again, 4)
             found.update(tuple(row[a:b].split()) for a, b in zip(starts, ends))
         assert found == runs
+
+
+def test_a_block_takes_little_memory():
+    rng = random.Random(5)
+    text = " ".join(f"w{rng.randrange(40_000)}" for _ in range(250_000)).encode()
+    block = [pa.RecordBatch.from_pylist([{"section": "en", "block": 1, "again": again, "text": row} for again, row in c.rows_of(text, 4)])]
+    tracemalloc.start()
+    try:
+        for _ in c.entries(block, 4, 30, 4):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    runs = 4 * 250_000
+    assert peak < 30 * runs  # the fingerprints themselves take eight bytes a run, and sorting them all at once another forty

@@ -29,3 +29,15 @@ def test_holes_belong_to_the_polygon_around_them(spark):
 def test_boxes_belong_to_the_polygon_they_cover(spark):
     found = {tuple(r) for r in union.component_labels(table(spark)).select("xmin", "ymin", "xmax", "ymax", "shell_x", "shell_y").collect()}
     assert found == {(*box, *shell) for shell, boxes in PARTS.items() for box in boxes}
+
+
+def test_boxes_of_a_tile_are_cut_at_every_side_within_them(spark):
+    pieces = [(0, 0, -0.0, 0.0, 3.0, 2.0), (0, 0, 0.0, 1.0, 1.0, 3.0), (0, 0, 1.0, 5.0, 3.0, 6.0), (1, 0, 3.0, 0.0, 4.0, 1.0)]
+    rows = spark.createDataFrame(pieces, "tx long, ty long, px0 double, py0 double, px1 double, py1 double")
+    found = union.tile_disjoint(rows)
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 0, 0.0, 0.0, 1.0, 3.0), (0, 0, 1.0, 0.0, 3.0, 2.0), (0, 0, 1.0, 5.0, 3.0, 6.0), (1, 0, 3.0, 0.0, 4.0, 1.0)
+    ]
+    # Each piece finds its slabs by place, not by a test of every slab of its tile.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(slabs" not in plan
